@@ -41,7 +41,7 @@ def wall_clock(seconds: Column, tz: str) -> Column:
     so the session and machine time zones play no part.
     """
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    utc = F.timestampadd("SECOND", seconds, epoch)
+    utc = F.timestamp_add("SECOND", seconds, epoch)
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 

@@ -1,9 +1,16 @@
 """Batch writers: text, partitioned folders, databases and message topics."""
 
-from loglens.sinks.files import preview, publish_json, read_partitioned, write_partitioned, write_text
+from loglens.sinks.files import (
+    preview,
+    publish_json,
+    read_or_empty,
+    read_partitioned,
+    write_partitioned,
+    write_text,
+)
 from loglens.sinks.jdbc import append_jdbc, derby_url, read_jdbc, write_jdbc
 
 __all__ = [
-    "preview", "publish_json", "read_partitioned", "write_partitioned", "write_text",
+    "preview", "publish_json", "read_or_empty", "read_partitioned", "write_partitioned", "write_text",
     "append_jdbc", "derby_url", "read_jdbc", "write_jdbc",
 ]
