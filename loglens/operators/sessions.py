@@ -52,9 +52,12 @@ def assign_sessions(df: DataFrame, client: str, start: str, end: str, gap_second
 
     # Latest session opening inside the bucket up to this row, and the latest
     # opening of any earlier bucket for rows that continue an older session.
+    # A range frame includes rows tied on (start, end): repeated requests may
+    # be ordered differently here than when the opening was decided, so all
+    # of them must see the opening any one of them made.
     rows = rows.withColumn(
         "_local_open",
-        F.max("_open").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        F.max("_open").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     opened = rows.groupBy(client, "_b").agg(F.max("_open").alias("_bucket_open"))
     opened = opened.withColumn("_carry_open", F.max("_bucket_open").over(earlier))
     rows = rows.join(opened.select(client, "_b", "_carry_open"), [client, "_b"])

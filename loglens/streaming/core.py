@@ -91,3 +91,34 @@ def latest_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
 def sum_by_key(log: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per key, the sum of per-batch deltas."""
     return log.groupBy(*key).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def land(sdf: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
+         available_now: bool = True) -> DataFrame:
+    """Append a stream to a Parquet table and return the table as a batch frame.
+
+    The file sink commits each micro-batch in its own metadata log, so a
+    batch retried after a failure is not written twice and readers only see
+    committed files.
+    """
+    writer = sdf.writeStream.format("parquet").outputMode("append").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    run(writer, checkpoint, available_now=available_now)
+    return sdf.sparkSession.read.schema(sdf.schema).parquet(path)
+
+
+def run_to_batch_log(sdf: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+                     transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Run a stream whose micro-batch outputs go to a batch log at ``path``."""
+    writer = sdf.writeStream.outputMode(output_mode).foreachBatch(batch_log_writer(path, transform))
+    return run(writer, checkpoint, available_now=available_now)
+
+
+def flatten_window(df: DataFrame, start: str = "window_start", end: str | None = None) -> DataFrame:
+    """Replace a ``window`` struct column by its start (and optionally end) columns."""
+    cols = [F.col("window.start").alias(start)]
+    if end:
+        cols.append(F.col("window.end").alias(end))
+    return df.select(*cols, *[c for c in df.columns if c != "window"])
