@@ -1,0 +1,15 @@
+"""Every job that has reference SQL returns exactly what the SQL returns at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from loglens.catalog import JOBS, all_reference_sql
+from tests.compare import assert_same
+
+REFERENCE = all_reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, sf001, name):
+    assert_same(JOBS[name](spark, sf001), sf001, REFERENCE[name])
