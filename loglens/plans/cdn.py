@@ -30,7 +30,7 @@ from loglens.operators.ranking import (
     top_k_per_group,
 )
 from loglens.session import run_folder
-from loglens.sinks.files import read_partitioned, write_partitioned
+from loglens.sinks.files import read_partitioned, spread_by_key
 from loglens.sources.tables import read_table
 
 
@@ -288,7 +288,6 @@ def cdn_lines_by_day_export(spark: SparkSession, data_dir: str, target: str | No
     """
     out = target or os.path.join(run_folder(spark, "cdn-by-day"), "export")
     rows = _lines(spark, data_dir).select(file_day(F.col("log_file")).alias("day"), "value", "log_file")
-    (rows.hint("rebalance", "day")
-     .write.mode("errorifexists").partitionBy("day").parquet(out))
+    spread_by_key(rows, "day").write.mode("errorifexists").partitionBy("day").parquet(out)
     return read_partitioned(spark, out, "value string, log_file string, day string") \
         .select("day", "value", "log_file")

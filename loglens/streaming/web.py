@@ -9,21 +9,36 @@ from pyspark.sql import functions as F
 
 from loglens.functions import logs as L
 from loglens.operators.sessions import DEFAULT_BUCKET_SECONDS, merge_sessions
-from loglens.sinks.files import read_or_empty
+from loglens.sinks.files import read_or_empty, spread_by_key
 from loglens.sources.tables import stream_table
-from loglens.streaming.core import StreamRun, land, latest_by_key, read_batch_log, run, run_to_batch_log
+from loglens.streaming.core import StreamRun, latest_by_key, read_batch_log, run, run_to_batch_log
 
 
 def access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "access_lines")
 
 
+def page_folder_writer(path: str):
+    """foreachBatch function adding a micro-batch's lines to per-page folders.
+
+    Lines land in ``page_key=<page>/batch_id=<N>``; dynamic partition
+    overwrite replaces exactly the folders of batch N, so a retried or
+    replayed batch never writes a line twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (spread_by_key(rows, "page_key").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("page_key", "batch_id").parquet(path))
+    return write
+
+
 def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
     """Route lines continuously into one output folder per page.
 
-    The Parquet file sink writes ``page_key=<page>`` folders and commits
-    each micro-batch once, so a retried batch or a restart on the checkpoint
-    never writes a line twice. Returns (page, line) as stored.
+    Each page folder holds one sub-folder per micro-batch that saw the
+    page; see ``page_folder_writer`` for the exactly-once rule. Returns
+    (page, line) as stored.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-by-page")
     v = F.col("value")
@@ -31,9 +46,9 @@ def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun |
             .select(L.request_page(v).alias("page"), v.alias("line"))
             .where(F.col("page").isNotNull())
             .withColumn("page_key", F.col("page")))
-    land(rows, r.output(), r.checkpoint, partition_by=["page_key"])
-    return (spark.read.schema("page string, line string, page_key string").parquet(r.output())
-            .select("page", "line"))
+    run(rows.writeStream.foreachBatch(page_folder_writer(r.output())), r.checkpoint)
+    stored = read_or_empty(spark, r.output(), "page string, line string, page_key string, batch_id long")
+    return stored.select("page", "line")
 
 
 def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
