@@ -48,5 +48,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isdir(path):
-        return reader.parquet(path)
+        # A landing folder may hold files in sub-folders (one per writer).
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("basePath", data_dir).parquet(path[:-1] + "[" + path[-1] + "]")

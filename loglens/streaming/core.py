@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.session import run_folder
+from loglens.sinks.files import read_or_empty
 
 
 @dataclass
@@ -77,8 +78,8 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
 
 
 def read_batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of a batch log with their ``batch_id``."""
-    return spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    """All rows of a batch log with their ``batch_id`` (empty before the first batch)."""
+    return read_or_empty(spark, path, f"{schema}, batch_id long")
 
 
 def latest_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
