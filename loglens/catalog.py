@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "lines_of_year": cdn.lines_of_year,
     "cdn_bad_lines": cdn.cdn_bad_lines,
     "cdn_lines_by_day_export": cdn.cdn_lines_by_day_export,
+    "ip_traffic_clusters": cdn.ip_traffic_clusters,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import logs as L
+from loglens.operators.cluster import kmeans_profiles
 from loglens.operators.ranking import (
     count_by_key,
     frequent_items,
@@ -291,3 +292,43 @@ def cdn_lines_by_day_export(spark: SparkSession, data_dir: str, target: str | No
     spread_by_key(rows, "day").write.mode("errorifexists").partitionBy("day").parquet(out)
     return read_partitioned(spark, out, "value string, log_file string, day string") \
         .select("day", "value", "log_file")
+
+
+# Agents of automated clients: crawlers, bots and command-line fetchers.
+AUTOMATED_AGENT = r"(?i)bot|crawler|spider|curl|wget"
+# Status code that closes the quoted request.
+REQUEST_STATUS = r'"[^"]*" ([0-9]{3})'
+
+
+def ip_profiles(lines: DataFrame) -> DataFrame:
+    """Traffic profile per client IP: volume, breadth, partial and failed requests."""
+    v = F.col("value")
+    status = F.regexp_extract(v, REQUEST_STATUS, 1)
+    rows = lines.select(
+        L.client_ipv4(v).alias("ip"), L.video_file(v).alias("video"), L.served_bytes(v).alias("bytes"),
+        L.log_hour(v).alias("hour"), status.alias("status"), v.rlike(AUTOMATED_AGENT).alias("automated"),
+    ).where(F.col("ip").isNotNull())
+    return rows.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("video").alias("videos"),
+        F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("served_bytes"),
+        F.count_distinct("hour").alias("active_hours"),
+        F.avg((F.col("status") == "206").cast("double")).alias("partial_share"),
+        F.avg(F.col("status").rlike("^[45]").cast("double")).alias("error_share"),
+        F.avg(F.col("automated").cast("double")).alias("automated_share"),
+    )
+
+
+def ip_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster client IPs by traffic profile (k-means over standardised features).
+
+    Crawlers (automated agents, many distinct videos, few partial
+    requests), heavy players (many bytes, many 206 range requests) and
+    ordinary viewers separate along these features. Clusters are numbered
+    by mean request count, 0 being the lightest.
+    """
+    profiles = ip_profiles(_lines(spark, data_dir))
+    features = ["requests", "videos", "served_bytes", "active_hours", "partial_share", "error_share",
+                "automated_share"]
+    return kmeans_profiles(profiles, features, k=k, seed=seed,
+                           log_scaled=["requests", "videos", "served_bytes", "active_hours"])
