@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
              tol: float = 1e-11, max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
@@ -18,6 +20,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     join and aggregation; the lineage is cut with ``checkpoint()`` so a lost
     executor recomputes at most ``checkpoint_every`` steps.
     """
+    checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = (links.join(outdeg, "src")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 # Number of hash slices a group's keys are split into before ranking within
 # the group; each slice keeps only its own top k, so the final per-group
 # ranking sees at most SLICES * k rows per group.
@@ -81,22 +83,24 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     """Consecutive 1-based ranks over the whole table in the given total order.
 
     A window with no partition would pull every row into one task. Instead
-    the rows are range-partitioned by the order, numbered inside each
-    partition, and shifted by the row count of all earlier partitions; the
-    per-partition counts are one row per partition, so broadcasting them is
-    bounded by the partition count, not the data.
+    the rows are range-partitioned and sorted by the order and checkpointed
+    (which fixes the partitions and cuts the lineage); each row's id then
+    encodes its partition and its position in it. Ranks are the position
+    plus the row count of all earlier partitions, from a table of one row
+    per partition, so the broadcast is bounded by the partition count.
     """
-    ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    checkpoint_root(df.sparkSession)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    numbered = (ordered.withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_id", 33)))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), "_part")
-    return (ranked
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset")
+    position = F.col("_id") - F.shiftleft(F.col("_part"), 33) + F.lit(1)
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, (F.col("_offset") + position).cast("long"))
+            .drop("_id", "_part", "_offset")
             .orderBy(rank_col))
 
 
@@ -104,8 +108,11 @@ def frequent_items(counts: DataFrame, count_col: str, phi: float) -> DataFrame:
     """Keys whose count is at least ``phi`` times the total count.
 
     Counts are exact (a hash aggregation that spills instead of holding
-    every key in memory), which meets any heavy-hitter error bound; the
-    total is a scalar subquery evaluated once.
+    every key in memory), which meets any heavy-hitter error bound. They are
+    checkpointed once so the total and the filter read the same stored
+    counts instead of aggregating the input twice.
     """
-    total = counts.select(F.sum(count_col)).scalar()
-    return counts.where(F.col(count_col) >= F.lit(phi) * total)
+    checkpoint_root(counts.sparkSession)
+    stored = counts.checkpoint()
+    total = stored.agg(F.sum(count_col)).first()[0] or 0
+    return stored.where(F.col(count_col) >= F.lit(phi * total))

@@ -42,18 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` must name a shared file system
     folder; a machine-local temporary folder would be lost with its node.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running loglens jobs")
     root = tempfile.mkdtemp(prefix="loglens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
