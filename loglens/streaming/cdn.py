@@ -1,8 +1,10 @@
 """Live reports over the raw CDN log read as a stream of landing files.
 
 Event time is the bracketed time stamp read at its own offset. Windows
-are epoch-aligned; a watermark of ``DEFAULT_DELAY`` behind the newest event
-bounds their state, which covers log lines written up to three hours late.
+are epoch-aligned. Window counts are added per micro-batch, so they keep no
+state and never drop late lines; the distinct-IP estimate per hour keeps a
+sketch per hour in state, bounded by a watermark of ``DEFAULT_DELAY`` behind
+the newest event, which covers log lines written up to three hours late.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from loglens.streaming.core import (
     read_batch_log,
     run,
     run_to_batch_log,
+    sum_by_key,
 )
 
 DEFAULT_DELAY = "4 hours"
@@ -90,53 +93,64 @@ def stream_cdn_hourly_traffic(spark: SparkSession, data_dir: str, run_dir: Strea
     return latest.select("hour", "bytes", L.to_gib(F.col("bytes")).alias("gib")).orderBy("hour")
 
 
-def _events(spark: SparkSession, data_dir: str, delay: str, **fields) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, **fields) -> DataFrame:
+    """Lines with their event instant and the named fields, all present."""
     v = F.col("value")
     cols = [L.event_instant(v).alias("ts")] + [fn(v).alias(name) for name, fn in fields.items()]
-    return (cdn_stream(spark, data_dir).select(*cols)
-            .dropna(subset=["ts", *fields])
-            .withWatermark("ts", delay))
+    return cdn_stream(spark, data_dir).select(*cols).dropna(subset=["ts", *fields])
 
 
 def stream_hourly_unique_ips_approx(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY,
                                     rsd: float = 0.01, run_dir: StreamRun | None = None) -> DataFrame:
     """HyperLogLog++ estimate of distinct client IPs per event-time hour."""
     r = run_dir or StreamRun.fresh(spark, "stream-hourly-ips")
-    events = _events(spark, data_dir, delay, ip=L.client_ipv4)
+    events = _events(spark, data_dir, ip=L.client_ipv4).withWatermark("ts", delay)
     est = events.groupBy(F.window("ts", "1 hour")).agg(F.approx_count_distinct("ip", rsd).alias("approx_unique_ips"))
     run_to_batch_log(est, r.output(), r.checkpoint, transform=lambda df, _: flatten_window(df, "hour_start"))
     log = read_batch_log(spark, r.output(), "hour_start timestamp, approx_unique_ips bigint")
     return latest_by_key(log, ["hour_start"])
 
 
+def _window_counts(events: DataFrame, r: StreamRun, key: str, length: str, slide: str | None,
+                   schema: str) -> DataFrame:
+    """Per micro-batch, requests per (event-time window, key) appended to a batch log.
+
+    Counts add up across micro-batches, so no window state is kept and a
+    line arriving late still counts in its own window however late it is.
+    """
+    def per_batch(batch: DataFrame, _: int) -> DataFrame:
+        win = F.window("ts", length, slide) if slide else F.window("ts", length)
+        counts = batch.groupBy(win, key).agg(F.count(F.lit(1)).alias("hits"))
+        return flatten_window(counts, "window_start", "window_end" if slide else None)
+
+    run_to_batch_log(events, r.output(), r.checkpoint, output_mode="append", transform=per_batch)
+    return read_batch_log(events.sparkSession, r.output(), schema)
+
+
 def stream_top_ips_window(spark: SparkSession, data_dir: str, k: int = 10, window: str = "10 minutes",
-                          delay: str = DEFAULT_DELAY, run_dir: StreamRun | None = None) -> DataFrame:
+                          run_dir: StreamRun | None = None) -> DataFrame:
     """Per tumbling event-time window, the k busiest client IPs with their rank.
 
-    The stream keeps (window, ip) counts; the ranking runs on the current
-    counts, split by window, with the same two-stage top-k as batch reports.
+    The stream adds (window, ip) counts to its batch log; the ranking runs
+    on the summed counts, split by window, with the same two-stage top-k as
+    batch reports.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-top-ips")
-    events = _events(spark, data_dir, delay, ip=L.client_ipv4)
-    counts = events.groupBy(F.window("ts", window), "ip").agg(F.count(F.lit(1)).alias("hits"))
-    run_to_batch_log(counts, r.output(), r.checkpoint, transform=lambda df, _: flatten_window(df))
-    log = read_batch_log(spark, r.output(), "window_start timestamp, ip string, hits bigint")
-    ranked = top_k_per_group(latest_by_key(log, ["window_start", "ip"]), "window_start", "hits", "ip", k)
+    events = _events(spark, data_dir, ip=L.client_ipv4)
+    log = _window_counts(events, r, "ip", window, None, "window_start timestamp, ip string, hits bigint")
+    counts = sum_by_key(log, ["window_start", "ip"], ["hits"])
+    ranked = top_k_per_group(counts, "window_start", "hits", "ip", k)
     return ranked.select("window_start", "ip", "hits", F.col("rank").cast("int"))
 
 
 def stream_video_hits_window(spark: SparkSession, data_dir: str, length: str = "30 minutes",
-                             slide: str = "10 minutes", delay: str = DEFAULT_DELAY,
-                             run_dir: StreamRun | None = None) -> DataFrame:
+                             slide: str = "10 minutes", run_dir: StreamRun | None = None) -> DataFrame:
     """Requests per video over sliding event-time windows (30 min every 10 min)."""
     r = run_dir or StreamRun.fresh(spark, "stream-video-window")
-    events = _events(spark, data_dir, delay, video=L.video_file)
-    counts = events.groupBy(F.window("ts", length, slide), "video").agg(F.count(F.lit(1)).alias("hits"))
-    run_to_batch_log(counts, r.output(), r.checkpoint,
-                     transform=lambda df, _: flatten_window(df, "window_start", "window_end"))
-    log = read_batch_log(spark, r.output(),
+    events = _events(spark, data_dir, video=L.video_file)
+    log = _window_counts(events, r, "video", length, slide,
                          "window_start timestamp, window_end timestamp, video string, hits bigint")
-    return latest_by_key(log, ["window_start", "video"]).select("window_start", "window_end", "video", "hits")
+    return sum_by_key(log, ["window_start", "window_end", "video"], ["hits"])
 
 
 def file_hour_start(log_file):
