@@ -51,6 +51,8 @@ JOBS: dict[str, Job] = {
     "cdn_bad_lines": cdn.cdn_bad_lines,
     "cdn_lines_by_day_export": cdn.cdn_lines_by_day_export,
     "ip_traffic_clusters": cdn.ip_traffic_clusters,
+    "cdn_cache_hit_ratio": cdn.cdn_cache_hit_ratio,
+    "cdn_edge_traffic": cdn.cdn_edge_traffic,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,
@@ -69,6 +71,7 @@ JOBS: dict[str, Job] = {
     "web_sessions": web.web_sessions,
     "logs_by_page": web.logs_by_page,
     "page_link_rank": web.page_link_rank,
+    "access_status_mix": web.access_status_mix,
     # text lines
     "word_count": text.word_count,
     "top_words": text.top_words,

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import logs as L
@@ -332,3 +332,43 @@ def ip_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: in
                 "automated_share"]
     return kmeans_profiles(profiles, features, k=k, seed=seed,
                            log_scaled=["requests", "videos", "served_bytes", "active_hours"])
+
+
+# Cache result: the second space-delimited field of a raw CDN line.
+CACHE_RESULT = r"^[^ ]+ ([A-Z]+) [0-9]+ \["
+# Edge server of a log file name 'edgeNN/access-...'.
+EDGE = r"^([^/]+)/access-"
+
+
+def cdn_cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of day (as written) and cache result: requests, served bytes and request share.
+
+    The share is the cache result's fraction of the hour's requests with a
+    cache result; the hour totals come from the same grouped rows through
+    a window over at most a few rows per hour.
+    """
+    v = F.col("value")
+    rows = (_lines(spark, data_dir)
+            .select(L.log_hour(v).alias("hour"),
+                    F.nullif(F.regexp_extract(v, CACHE_RESULT, 1), F.lit("")).alias("cache"),
+                    L.served_bytes(v).alias("bytes"))
+            .dropna(subset=["hour", "cache"]))
+    counts = rows.groupBy("hour", "cache").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("served_bytes"))
+    share = F.col("requests") / F.sum("requests").over(Window.partitionBy("hour"))
+    return counts.withColumn("request_share", share).orderBy("hour", "cache")
+
+
+def cdn_edge_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edge server and log day (from the file name): requests, served bytes, distinct IPs."""
+    v = F.col("value")
+    rows = (_lines(spark, data_dir)
+            .select(F.nullif(F.regexp_extract("log_file", EDGE, 1), F.lit("")).alias("edge"),
+                    file_day(F.col("log_file")).alias("day"),
+                    L.client_ipv4(v).alias("ip"), L.served_bytes(v).alias("bytes"))
+            .dropna(subset=["edge", "day"]))
+    return rows.groupBy("edge", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("served_bytes"),
+        F.count_distinct("ip").alias("unique_ips"))
