@@ -62,41 +62,60 @@ def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: Stream
 
 
 SESSION_SCHEMA = "client string, session_start timestamp, session_end timestamp, requests bigint"
-
-
-def session_merger(state_dir: str, gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS):
-    """foreachBatch function folding a micro-batch of requests into stored sessions.
-
-    Version N of the session table (``batch_id=N``) is built from version
-    N-1 plus batch N: sessions of clients in the batch are merged with its
-    requests (late requests included), other clients' sessions are carried
-    over. A replayed batch rebuilds the same version from the same inputs.
+# Requests may arrive this long after the newest request seen so far.
+DEFAULT_LATENESS_SECONDS = 3 * 3600
+
+
+def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame:
+    stored = read_or_empty(spark, folder, f"{SESSION_SCHEMA}, batch_id long")
+    last = stored.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    return stored.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def session_merger(state_dir: str, gap_seconds: int, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS):
+    """foreachBatch function folding a micro-batch of requests into sessions.
+
+    Sessions live in two tables. ``open/batch_id=N`` holds the sessions that
+    a request could still reach after batch N; it is rebuilt from version
+    N-1 and the batch (sessions of clients in the batch are merged with its
+    requests, late ones included). Sessions that ended more than
+    ``lateness_seconds + gap_seconds`` before the newest request can no
+    longer change and move to ``closed/batch_id=N``, which is only appended
+    to. Per-batch work is therefore bounded by the open sessions, and a
+    replayed batch rebuilds the same two folders from the same inputs.
     """
+    open_dir, closed_dir = os.path.join(state_dir, "open"), os.path.join(state_dir, "closed")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = read_or_empty(spark, state_dir, f"{SESSION_SCHEMA}, batch_id long")
-        previous = stored.where(F.col("batch_id") < batch_id)
-        last = previous.agg(F.max("batch_id")).first()[0]
-        current = (previous.where(F.col("batch_id") == last).drop("batch_id") if last is not None
-                   else spark.createDataFrame([], SESSION_SCHEMA))
+        current = _latest_version(spark, open_dir, batch_id)
         points = batch.select("client", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
                               F.lit(1).cast("long").alias("requests"))
         touched = points.select("client").distinct()
         untouched = current.join(touched, "client", "left_anti")
         merged = merge_sessions(current.join(touched, "client", "left_semi").unionByName(points),
                                 "client", gap_seconds, bucket_seconds)
-        (untouched.unionByName(merged.select(*untouched.columns))
-         .write.mode("overwrite").parquet(os.path.join(state_dir, f"batch_id={batch_id}")))
+        sessions = untouched.unionByName(merged.select(*untouched.columns)).persist()
+        newest = sessions.agg(F.max("session_end")).first()[0]
+        closes = F.col("session_end") < F.lit(newest) - F.expr(
+            f"INTERVAL {lateness_seconds + gap_seconds} SECONDS") if newest else F.lit(False)
+        sessions.where(closes).write.mode("overwrite").parquet(os.path.join(closed_dir, f"batch_id={batch_id}"))
+        sessions.where(~closes).write.mode("overwrite").parquet(os.path.join(open_dir, f"batch_id={batch_id}"))
+        sessions.unpersist()
     return merge
 
 
 def stream_web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
+                        lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
                         run_dir: StreamRun | None = None) -> DataFrame:
     """Client sessions (gap > 30 minutes splits) maintained over the access log stream.
 
-    Each micro-batch rebuilds the sessions of the clients it touches, so
-    late requests join, split or extend the right sessions. Returns the
-    newest session table.
+    Each micro-batch rebuilds the open sessions of the clients it touches,
+    so late requests join, split or extend the right sessions. Returns all
+    closed sessions plus the newest open ones.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-sessions")
     v = F.col("value")
@@ -104,7 +123,8 @@ def stream_web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
                 .select(L.first_token(v).alias("client"), L.event_instant(v).alias("ts"))
                 .dropna(subset=["client", "ts"]))
     state_dir = r.output("sessions")
-    run(requests.writeStream.foreachBatch(session_merger(state_dir, gap_minutes * 60)), r.checkpoint)
-    stored = read_or_empty(spark, state_dir, f"{SESSION_SCHEMA}, batch_id long")
-    last = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    run(requests.writeStream.foreachBatch(session_merger(state_dir, gap_minutes * 60, lateness_seconds)),
+        r.checkpoint)
+    closed = read_or_empty(spark, os.path.join(state_dir, "closed"), f"{SESSION_SCHEMA}, batch_id long")
+    open_now = _latest_version(spark, os.path.join(state_dir, "open"), 1 << 62)
+    return closed.drop("batch_id").unionByName(open_now)

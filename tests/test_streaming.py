@@ -158,3 +158,24 @@ def test_page_streams_resume(spark, scratch, job):
         assert as_set(out) == [("", 1), ("a.jsp", 2)]
     else:
         assert sorted(r.page for r in out.collect()) == ["", "a.jsp", "a.jsp"]
+
+
+def test_stream_sessions_close_old_sessions(spark, scratch):
+    data = os.path.join(scratch, "data")
+    run = StreamRun(os.path.join(scratch, "run"))
+
+    def access(client, minutes):
+        stamp = (T0 + dt.timedelta(minutes=minutes)).strftime("%d/%b/%Y:%H:%M:%S") + " +0000"
+        return (f'{client} - - [{stamp}] "GET /a HTTP/1.1" 200 1', "web1/access.log")
+
+    batches = [[access("c1", 0), access("c1", 20)], [access("c2", 300), access("c1", 310)],
+               [access("c1", 330), access("c2", 290)]]
+    for i, rows in enumerate(batches):
+        land(spark, data, "access_lines", rows, i)
+        out = stream_web.stream_web_sessions(spark, data, run_dir=run)
+    got = sorted((r.client, r.session_start, r.session_end, r.requests) for r in out.collect())
+    def m(x):
+        return T0 + dt.timedelta(minutes=x)
+    assert got == [("c1", m(0), m(20), 2), ("c1", m(310), m(330), 2), ("c2", m(290), m(300), 2)]
+    closed = spark.read.parquet(os.path.join(run.output("sessions"), "closed"))
+    assert closed.count() == 1
