@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from loglens.session import DEFAULT_CONF
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -20,8 +22,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="loglens-test-")
-    session = (SparkSession.builder.master("local[8]")
-               .appName("loglens-tests")
+    builder = SparkSession.builder.master("local[8]").appName("loglens-tests")
+    for key, value in DEFAULT_CONF.items():
+        builder = builder.config(key, value)
+    session = (builder
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
