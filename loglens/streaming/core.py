@@ -123,3 +123,9 @@ def flatten_window(df: DataFrame, start: str = "window_start", end: str | None =
     if end:
         cols.append(F.col("window.end").alias(end))
     return df.select(*cols, *[c for c in df.columns if c != "window"])
+
+
+def preview_stream(sdf: DataFrame, checkpoint: str, n: int = 20, available_now: bool = True) -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch (console sink)."""
+    writer = sdf.writeStream.format("console").option("numRows", n).option("truncate", "false")
+    return run(writer, checkpoint, available_now=available_now)
