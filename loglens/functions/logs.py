@@ -22,8 +22,10 @@ IPV4 = rf"(?:{OCTET}\.){{3}}{OCTET}"
 VIDEO = r"[0-9]+\.mp4"
 # 'yyyy:HH:mm:ss' as written in a log time stamp; group 1 is the year, 2 the hour.
 YEAR_HOUR = r"([0-9]{4}):([0-9]{2}):[0-9]{2}:[0-9]{2}"
-# Bracketed 'dd/Mon/yyyy:HH:mm:ss'; group 1 is the date part, group 2 the hour.
-BRACKET_DAY_HOUR = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):([0-9]{2}):[0-9]{2}:[0-9]{2}"
+# 'dd/Mon/yyyy:HH:mm:ss'; group 1 is the date part, group 2 the hour.
+DAY_HOUR = r"([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):([0-9]{2}):[0-9]{2}:[0-9]{2}"
+# The same, opening a bracketed time stamp.
+BRACKET_DAY_HOUR = r"\[" + DAY_HOUR
 # Bracketed 'dd/Mon/yyyy:HH:mm:ss +hhmm]'; group 1 is the full stamp with offset.
 BRACKET_INSTANT = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 # Default statuses of a served request.
@@ -84,15 +86,15 @@ def served_bytes(line: Column, statuses: Iterable[int] = SERVED_STATUSES) -> Col
     return _group_or_null(line, served_bytes_pattern(statuses), 1).try_cast("long")
 
 
-def log_day(line: Column) -> Column:
-    """Date 'yyyy-mm-dd' of the first bracketed time stamp, as written."""
-    written = _group_or_null(line, BRACKET_DAY_HOUR, 1)
+def log_day(line: Column, bracketed: bool = True) -> Column:
+    """Date 'yyyy-mm-dd' of the first (bracketed) 'dd/Mon/yyyy:HH:mm:ss', as written."""
+    written = _group_or_null(line, BRACKET_DAY_HOUR if bracketed else DAY_HOUR, 1)
     return F.date_format(F.try_to_date(written, "dd/MMM/yyyy"), "yyyy-MM-dd")
 
 
-def log_day_hour(line: Column) -> Column:
-    """Hour 'HH' of the first bracketed time stamp, as written."""
-    return _group_or_null(line, BRACKET_DAY_HOUR, 2)
+def log_day_hour(line: Column, bracketed: bool = True) -> Column:
+    """Hour 'HH' of the first (bracketed) 'dd/Mon/yyyy:HH:mm:ss', as written."""
+    return _group_or_null(line, BRACKET_DAY_HOUR if bracketed else DAY_HOUR, 2)
 
 
 def event_instant(line: Column) -> Column:

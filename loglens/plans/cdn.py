@@ -158,10 +158,11 @@ def cdn_hourly_traffic(spark: SparkSession, data_dir: str, year: int | None = No
 
 
 def cdn_hourly_traffic_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served bytes per calendar day and hour, both as written in the line."""
+    """Served bytes per calendar day and hour of the first written time stamp."""
     v = F.col("value")
     df = (_lines(spark, data_dir)
-          .select(L.log_day(v).alias("day"), L.log_day_hour(v).alias("hour"), L.served_bytes(v).alias("bytes"))
+          .select(L.log_day(v, bracketed=False).alias("day"), L.log_day_hour(v, bracketed=False).alias("hour"),
+                  L.served_bytes(v).alias("bytes"))
           .dropna(subset=["day", "hour", "bytes"]))
     sums = df.groupBy("day", "hour").agg(F.sum("bytes").alias("bytes"))
     return sums.select("day", "hour", "bytes", L.to_gib(F.col("bytes")).alias("gib")).orderBy("day", "hour")
