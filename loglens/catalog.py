@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "ip_traffic_clusters": cdn.ip_traffic_clusters,
     "cdn_cache_hit_ratio": cdn.cdn_cache_hit_ratio,
     "cdn_edge_traffic": cdn.cdn_edge_traffic,
+    "cdn_status_mix": cdn.cdn_status_mix,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
     "cdn_csv_typed": cdn_csv.cdn_csv_typed,
     "cdn_csv_bad_rows": cdn_csv.cdn_csv_bad_rows,
     "cdn_log_csv_reconcile": cdn_csv.cdn_log_csv_reconcile,
+    "csv_top_videos": cdn_csv.csv_top_videos,
     # web access log
     "request_pages": web.request_pages,
     "top_pages": web.top_pages,

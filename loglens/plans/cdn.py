@@ -373,3 +373,17 @@ def cdn_edge_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("served_bytes"),
         F.count_distinct("ip").alias("unique_ips"))
+
+
+def cdn_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and served bytes per hour of day (as written) and response status."""
+    v = F.col("value")
+    rows = (_lines(spark, data_dir)
+            .select(L.log_hour(v).alias("hour"),
+                    F.nullif(F.regexp_extract(v, REQUEST_STATUS, 1), F.lit("")).alias("status"),
+                    L.served_bytes(v).alias("bytes"))
+            .dropna(subset=["hour", "status"]))
+    return (rows.groupBy("hour", "status")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("served_bytes"))
+            .orderBy("hour", "status"))

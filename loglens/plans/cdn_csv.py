@@ -158,3 +158,16 @@ def cdn_log_csv_reconcile(spark: SparkSession, data_dir: str, tz: str = "Asia/Sh
         F.coalesce("log_bytes", zero).alias("log_bytes"),
         F.coalesce("csv_bytes", zero).alias("csv_bytes"),
     ).orderBy("hour")
+
+
+def csv_top_videos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k videos of the CSV export requested by the most distinct client addresses.
+
+    The video is the leftmost '<digits>.mp4' of the URL column, as in the
+    raw-log report, so the two rankings can be compared.
+    """
+    rows = (_data_rows(spark, data_dir)
+            .select(L.video_file(F.col("_c6")).alias("video"), client_address(F.col("_c1")).alias("ip"))
+            .dropna(subset=["video", "ip"]))
+    per_video = rows.groupBy("video").agg(F.count_distinct("ip").alias("unique_ips"))
+    return top_k(per_video, "unique_ips", "video", k)
