@@ -6,7 +6,7 @@ Jobs that write tables or run streams put them in a fresh folder under
 the session's checkpoint folder unless a target is given.
 
 Where a job's result can be stated in plain SQL, a DuckDB query computing
-it sits next to the job's module as ``<job name>.sql``; ``reference_sql``
+it sits next to the job's module as ``<job name>.sql``; ``expected_sql``
 returns it. Those queries are independent statements of what each job
 returns and serve as its test oracle.
 """
@@ -122,7 +122,7 @@ JOBS: dict[str, Job] = {
 _SQL_DIRS = [Path(__file__).parent / "plans", Path(__file__).parent / "streaming"]
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """DuckDB SQL stating the result of job ``name`` with default parameters, if any."""
     for folder in _SQL_DIRS:
         path = folder / f"{name}.sql"
@@ -131,6 +131,6 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Reference SQL of every job that has one."""
-    return {name: sql for name in JOBS if (sql := reference_sql(name)) is not None}
+def all_expected_sql() -> dict[str, str]:
+    """Expected-result SQL of every job that has one."""
+    return {name: sql for name in JOBS if (sql := expected_sql(name)) is not None}

@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove lineage checkpoints once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running counts, de-duplication sets, windows) in
     # RocksDB off the JVM heap, checkpointed as changelogs.
     "spark.sql.streaming.stateStore.providerClass":

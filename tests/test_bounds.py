@@ -11,10 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from loglens.catalog import JOBS, reference_sql
+from loglens.catalog import JOBS, expected_sql
 from tests.compare import duckdb_rows
 
-IP = reference_sql("cdn_line_fields").split("regexp_extract(value, '")[1].split("', 0)")[0]
+IP = expected_sql("cdn_line_fields").split("regexp_extract(value, '")[1].split("', 0)")[0]
 
 
 def exact(sf, sql):
@@ -22,13 +22,13 @@ def exact(sf, sql):
 
 
 def test_unique_ips_estimate_within_five_percent(spark, sf001):
-    d = exact(sf001, reference_sql("cdn_unique_ips"))[0][0]
+    d = exact(sf001, expected_sql("cdn_unique_ips"))[0][0]
     est = JOBS["cdn_unique_ips_approx"](spark, sf001).first()[0]
     assert abs(est - d) <= math.ceil(0.05 * d)
 
 
 def test_video_estimates_within_bound(spark, sf001):
-    sql = reference_sql("stream_video_unique_ips")
+    sql = expected_sql("stream_video_unique_ips")
     want = dict(exact(sf001, sql))
     got = {r.video: r.approx_unique_ips for r in JOBS["video_unique_ips_approx"](spark, sf001).collect()}
     assert set(got) == set(want)
@@ -36,7 +36,7 @@ def test_video_estimates_within_bound(spark, sf001):
 
 
 def test_heavy_hitter_ips(spark, sf001):
-    hits = dict((ip, n) for ip, n, _ in exact(sf001, reference_sql("ip_hit_ranking")))
+    hits = dict((ip, n) for ip, n, _ in exact(sf001, expected_sql("ip_hit_ranking")))
     total = sum(hits.values())
     got = {r.ip: r.approx_hits for r in JOBS["cdn_top_ips_approx"](spark, sf001).collect()}
     assert {ip for ip, n in hits.items() if n >= 0.01 * total} <= set(got)
@@ -45,7 +45,7 @@ def test_heavy_hitter_ips(spark, sf001):
 
 
 def test_frequent_words(spark, sf001):
-    counts = dict(exact(sf001, reference_sql("word_count")))
+    counts = dict(exact(sf001, expected_sql("word_count")))
     total = sum(counts.values())
     got = {r.word: r.approx_n for r in JOBS["frequent_words_approx"](spark, sf001).collect()}
     assert {w for w, n in counts.items() if n >= 0.005 * total} <= set(got)
@@ -79,7 +79,7 @@ def test_sampled_traffic_is_repeatable_and_scaled(spark, sf001):
     again = sorted(tuple(r) for r in JOBS["sampled_hourly_traffic"](spark, sf001).collect())
     assert first == again
     full = JOBS["sampled_hourly_traffic"](spark, sf001, fraction=1.0).collect()
-    exact_bytes = dict((h, b) for h, b, _ in exact(sf001, reference_sql("cdn_hourly_traffic")))
+    exact_bytes = dict((h, b) for h, b, _ in exact(sf001, expected_sql("cdn_hourly_traffic")))
     assert {r.hour: r.est_bytes for r in full} == {h: float(b) for h, b in exact_bytes.items()}
 
 
@@ -136,7 +136,7 @@ def test_page_rank_on_the_access_log(spark, sf001):
 @pytest.mark.parametrize("k", [3, 4])
 def test_ip_clusters_cover_every_ip_once(spark, sf001, k):
     clusters = JOBS["ip_traffic_clusters"](spark, sf001, k=k)
-    ips = exact(sf001, reference_sql("cdn_unique_ips"))[0][0]
+    ips = exact(sf001, expected_sql("cdn_unique_ips"))[0][0]
     assert clusters.count() == ips == clusters.select("ip").distinct().count()
     levels = clusters.groupBy("cluster").avg("requests").orderBy("cluster").collect()
     assert [r.cluster for r in levels] == list(range(k))

@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from loglens.catalog import JOBS, all_reference_sql
+from loglens.catalog import JOBS, all_expected_sql
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-REFERENCE = all_reference_sql()
+EXPECTED = all_expected_sql()
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def odd() -> str:
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_on_odd_tables(spark, odd, name):
     df = JOBS[name](spark, odd)
-    if name in REFERENCE:
-        assert_same(df, odd, REFERENCE[name])
+    if name in EXPECTED:
+        assert_same(df, odd, EXPECTED[name])
     else:
         df.count()
