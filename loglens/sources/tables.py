@@ -35,6 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _is_folder(path: str) -> bool:
+    """Local paths are checked; a remote table location is a landing folder."""
+    if "://" in path and not path.startswith("file:"):
+        return True
+    return os.path.isdir(path.removeprefix("file:"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one raw table.
@@ -47,7 +54,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _is_folder(path):
         # A landing folder may hold files in sub-folders (one per writer).
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("basePath", data_dir).parquet(path[:-1] + "[" + path[-1] + "]")
