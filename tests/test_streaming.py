@@ -179,3 +179,43 @@ def test_stream_sessions_close_old_sessions(spark, scratch):
     assert got == [("c1", m(0), m(20), 2), ("c1", m(310), m(330), 2), ("c2", m(290), m(300), 2)]
     closed = spark.read.parquet(os.path.join(run.output("sessions"), "closed"))
     assert closed.count() == 1
+
+
+def test_landed_lines_and_word_state_survive_restarts(spark, scratch):
+    data = os.path.join(scratch, "data")
+    lines_run, state_run = StreamRun(os.path.join(scratch, "lines")), StreamRun(os.path.join(scratch, "state"))
+    land(spark, data, "text_lines", text_rows(["a", ""], T0), 0)
+    stream_words.file_stream_lines(spark, data, run_dir=lines_run)
+    stream_words.stream_word_first_seen(spark, data, run_dir=state_run)
+    land(spark, data, "text_lines", text_rows(["a b", "a"], T0 + dt.timedelta(hours=1)), 1)
+    lines = stream_words.file_stream_lines(spark, data, run_dir=lines_run)
+    assert sorted(r.value for r in lines.collect()) == ["", "a", "a", "a b"]
+    state = {r.word: (r.first_seen, r.last_seen, r.n)
+             for r in stream_words.stream_word_first_seen(spark, data, run_dir=state_run).collect()}
+    later = T0 + dt.timedelta(hours=1)
+    assert state == {"a": (T0, later + dt.timedelta(seconds=1), 3), "": (T0 + dt.timedelta(seconds=1),) * 2 + (1,),
+                     "b": (later, later, 1)}
+
+
+def test_late_lines_go_to_the_side_table(spark, scratch):
+    data = os.path.join(scratch, "data")
+    line = '10.0.0.1 HIT 5 [{stamp}] "GET http://h/v/1.mp4 HTTP/1.1" 200 10 "-" "a"'
+    rows = [(line.format(stamp="01/Mar/2026:09:10:00 +0800"), "edge01/access-2026030110.log"),
+            (line.format(stamp="01/Mar/2026:08:59:59 +0800"), "edge01/access-2026030110.log"),
+            (line.format(stamp="01/Mar/2026:00:30:00 +0000"), "edge01/access-2026030110.log"),
+            (line.format(stamp="01/Mar/2026:08:00:00 +0800"), "no-hour.log"),
+            ("junk", "edge01/access-2026030110.log")]
+    land(spark, data, "cdn_lines", rows, 0)
+    late = stream_cdn.stream_late_cdn_lines(spark, data, run_dir=StreamRun(os.path.join(scratch, "run")))
+    assert sorted((r.lag_seconds, r.event_time) for r in late.collect()) == [
+        (3601, dt.datetime(2026, 3, 1, 0, 59, 59)), (5400, dt.datetime(2026, 3, 1, 0, 30))]
+
+
+def test_message_records_keep_values_and_render_nulls(spark, scratch):
+    data = os.path.join(scratch, "data")
+    # Made-up messages: a keyed one, an unkeyed one with odd spacing, and a null value.
+    rows = [("orders", 0, 1, T0, "k1", '{"id":1}'), ("orders", 0, 2, T0, None, ' {"id" : 2} '),
+            ("orders", 1, 3, T0, "k3", None)]
+    land(spark, data, "order_messages", rows, 0)
+    out = stream_orders.message_stream_records(spark, data, run_dir=StreamRun(os.path.join(scratch, "run")))
+    assert sorted(r.record for r in out.collect()) == ['(k1,{"id":1})', '(k3,null)', '(null, {"id" : 2} )']
