@@ -9,6 +9,8 @@ the newest event, which covers log lines written up to three hours late.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,15 @@ from loglens.operators.ranking import top_k_per_group
 from loglens.sources.tables import stream_table
 from loglens.streaming.core import (
     StreamRun,
+    commit,
     flatten_window,
+    is_committed,
     land,
     latest_by_key,
     read_batch_log,
     run,
     run_to_batch_log,
+    run_token,
     sum_by_key,
 )
 
@@ -59,8 +64,8 @@ def stream_cdn_unique_ips(spark: SparkSession, data_dir: str, run_dir: StreamRun
 
     Streaming de-duplication keeps each IP seen in checkpointed state and
     passes only first sightings on, so the count is the number of rows in
-    the log of first sightings; a replayed micro-batch overwrites its own
-    part of the log.
+    the log of first sightings; a replayed micro-batch is skipped by the
+    batch log's commit record.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-unique-ips")
     ips = (cdn_stream(spark, data_dir).select(L.client_ipv4(F.col("value")).alias("ip"))
@@ -182,12 +187,18 @@ def stream_late_cdn_lines(spark: SparkSession, data_dir: str, lateness_seconds:
     r = run_dir or StreamRun.fresh(spark, "stream-late-lines")
     checked = split_late_lines(cdn_stream(spark, data_dir), lateness_seconds)
 
+    token = run_token()
+
     def route(batch: DataFrame, batch_id: int) -> None:
+        # Both tables of a batch share one commit record, kept with "late".
+        if is_committed(batch.sparkSession, r.output("late"), batch_id):
+            return
         marked = batch.persist()
         for name, cond in (("late", F.col("late")), ("main", ~F.col("late"))):
-            (marked.where(cond).drop("late")
-             .write.mode("overwrite").parquet(f"{r.output(name)}/batch_id={batch_id}"))
+            (marked.where(cond).drop("late").write.mode("overwrite")
+             .parquet(os.path.join(r.output(name), f"batch_id={batch_id}", f"run={token}")))
         marked.unpersist()
+        commit(batch.sparkSession, r.output("late"), batch_id, token)
 
     run(checked.writeStream.foreachBatch(route), r.checkpoint)
     late = read_batch_log(spark, r.output("late"),

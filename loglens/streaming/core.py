@@ -1,9 +1,13 @@
 """Running streaming queries and keeping their results exactly once.
 
-Results leave a stream through ``foreachBatch`` into a *batch log*: micro-
-batch N overwrites folder ``batch_id=N``, so a batch replayed after a
-failure replaces its own earlier output instead of adding to it. The
-current table is then a cheap aggregation over the log:
+Results leave a stream through ``foreachBatch`` into a *batch log*. Micro-
+batch N is written under ``batch_id=N/run=<token>`` (the token is unique to
+one invocation of the job) and then recorded in ``_commits/batch_id=N``. A
+batch that is already recorded is skipped when it is replayed after a
+restart, and readers see only recorded attempts, so every batch counts
+exactly once and nothing is ever deleted; only a task retry within the same
+invocation rewrites its own attempt folder. The current table is then a
+cheap aggregation over the log:
 
 * ``latest_by_key`` for running aggregates emitted in update mode (each
   batch carries the new value of every changed key), and
@@ -16,6 +20,8 @@ one checkpoint folder; ``StreamRun`` keeps the two side by side.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -45,15 +51,44 @@ class StreamRun:
         return os.path.join(self.root, name)
 
 
+COMMITS = "_commits"
+
+
+def run_token() -> str:
+    """Time-ordered unique name of one invocation of a streaming job."""
+    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:8]
+
+
+def committed_runs(spark: SparkSession, path: str) -> DataFrame:
+    """DF[batch_id, run]: the attempt recorded for every committed batch under ``path``."""
+    return read_or_empty(spark, os.path.join(path, COMMITS), "run string, batch_id long")
+
+
+def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return committed_runs(spark, path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def commit(spark: SparkSession, path: str, batch_id: int, token: str) -> None:
+    """Record that batch ``batch_id`` was written completely by attempt ``token``."""
+    (spark.createDataFrame([(token,)], "run string")
+     .write.mode("errorifexists").parquet(os.path.join(path, COMMITS, f"batch_id={batch_id}")))
+
+
 def batch_log_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=N``.
+    """foreachBatch function adding each micro-batch to the batch log at ``path``.
 
     ``transform`` may turn the micro-batch into the rows to keep (for
     example a per-batch aggregation or SQL statement).
     """
+    token = run_token()
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if is_committed(spark, path, batch_id):
+            return
         rows = transform(batch, batch_id) if transform else batch
-        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}", f"run={token}"))
+        commit(spark, path, batch_id, token)
     return write
 
 
@@ -78,8 +113,17 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
 
 
 def read_batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of a batch log with their ``batch_id`` (empty before the first batch)."""
-    return read_or_empty(spark, path, f"{schema}, batch_id long")
+    """Committed rows of a batch log with their ``batch_id`` (empty before the first batch)."""
+    return only_committed(read_or_empty(spark, path, f"{schema}, batch_id long, run string"), path)
+
+
+def only_committed(log: DataFrame, path: str) -> DataFrame:
+    """Rows of the recorded attempt of each batch; drops the ``run`` column.
+
+    The commit table has one row per batch, so the semi-join is cheap.
+    """
+    kept = log.join(committed_runs(log.sparkSession, path), ["batch_id", "run"], "left_semi")
+    return kept.select(*[c for c in log.columns if c != "run"])
 
 
 def latest_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:

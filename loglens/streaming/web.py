@@ -11,7 +11,18 @@ from loglens.functions import logs as L
 from loglens.operators.sessions import DEFAULT_BUCKET_SECONDS, merge_sessions
 from loglens.sinks.files import read_or_empty, spread_by_key
 from loglens.sources.tables import stream_table
-from loglens.streaming.core import StreamRun, latest_by_key, read_batch_log, run, run_to_batch_log
+from loglens.streaming.core import (
+    StreamRun,
+    commit,
+    committed_runs,
+    is_committed,
+    latest_by_key,
+    only_committed,
+    read_batch_log,
+    run,
+    run_to_batch_log,
+    run_token,
+)
 
 
 def access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,15 +32,22 @@ def access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_folder_writer(path: str):
     """foreachBatch function adding a micro-batch's lines to per-page folders.
 
-    Lines land in ``page_key=<page>/batch_id=<N>``; dynamic partition
-    overwrite replaces exactly the folders of batch N, so a retried or
-    replayed batch never writes a line twice.
+    Lines land in ``page_key=<page>/batch_id=<N>/run=<token>`` and the batch
+    is then recorded in the commit log; a replayed batch that is recorded is
+    skipped, and readers keep only recorded attempts, so no line is counted
+    twice and nothing is deleted.
     """
+    token = run_token()
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        spark = batch.sparkSession
+        if is_committed(spark, path, batch_id):
+            return
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("run", F.lit(token))
         (spread_by_key(rows, "page_key").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("page_key", "batch_id").parquet(path))
+         .partitionBy("page_key", "batch_id", "run").parquet(path))
+        commit(spark, path, batch_id, token)
     return write
 
 
@@ -47,8 +65,8 @@ def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun |
             .where(F.col("page").isNotNull())
             .withColumn("page_key", F.col("page")))
     run(rows.writeStream.foreachBatch(page_folder_writer(r.output())), r.checkpoint)
-    stored = read_or_empty(spark, r.output(), "page string, line string, page_key string, batch_id long")
-    return stored.select("page", "line")
+    stored = read_or_empty(spark, r.output(), "page string, line string, page_key string, batch_id long, run string")
+    return only_committed(stored, r.output()).select("page", "line")
 
 
 def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
@@ -66,12 +84,14 @@ SESSION_SCHEMA = "client string, session_start timestamp, session_end timestamp,
 DEFAULT_LATENESS_SECONDS = 3 * 3600
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame:
-    stored = read_or_empty(spark, folder, f"{SESSION_SCHEMA}, batch_id long")
-    last = stored.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+def _latest_version(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
+    """Open sessions of the newest committed batch before ``before`` (empty if none)."""
+    marks = committed_runs(spark, state_dir).where(F.col("batch_id") < before)
+    last = marks.orderBy(F.col("batch_id").desc()).first()
     if last is None:
         return spark.createDataFrame([], SESSION_SCHEMA)
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
+    folder = os.path.join(state_dir, "open", f"batch_id={last['batch_id']}", f"run={last['run']}")
+    return read_or_empty(spark, folder, SESSION_SCHEMA)
 
 
 def session_merger(state_dir: str, gap_seconds: int, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
@@ -83,15 +103,19 @@ def session_merger(state_dir: str, gap_seconds: int, lateness_seconds: int = DEF
     N-1 and the batch (sessions of clients in the batch are merged with its
     requests, late ones included). Sessions that ended more than
     ``lateness_seconds + gap_seconds`` before the newest request can no
-    longer change and move to ``closed/batch_id=N``, which is only appended
-    to. Per-batch work is therefore bounded by the open sessions, and a
-    replayed batch rebuilds the same two folders from the same inputs.
+    longer change and move to ``closed/batch_id=N``, which is only added
+    to. Per-batch work is therefore bounded by the open sessions. Both are
+    written under the invocation's run token and recorded in the commit log
+    (see ``loglens.streaming.core``), so a replayed batch is skipped.
     """
     open_dir, closed_dir = os.path.join(state_dir, "open"), os.path.join(state_dir, "closed")
+    token = run_token()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = _latest_version(spark, open_dir, batch_id)
+        if is_committed(spark, state_dir, batch_id):
+            return
+        current = _latest_version(spark, state_dir, batch_id)
         points = batch.select("client", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
                               F.lit(1).cast("long").alias("requests"))
         touched = points.select("client").distinct()
@@ -102,9 +126,11 @@ def session_merger(state_dir: str, gap_seconds: int, lateness_seconds: int = DEF
         newest = sessions.agg(F.max("session_end")).first()[0]
         closes = F.col("session_end") < F.lit(newest) - F.expr(
             f"INTERVAL {lateness_seconds + gap_seconds} SECONDS") if newest else F.lit(False)
-        sessions.where(closes).write.mode("overwrite").parquet(os.path.join(closed_dir, f"batch_id={batch_id}"))
-        sessions.where(~closes).write.mode("overwrite").parquet(os.path.join(open_dir, f"batch_id={batch_id}"))
+        attempt = os.path.join(f"batch_id={batch_id}", f"run={token}")
+        sessions.where(closes).write.mode("overwrite").parquet(os.path.join(closed_dir, attempt))
+        sessions.where(~closes).write.mode("overwrite").parquet(os.path.join(open_dir, attempt))
         sessions.unpersist()
+        commit(spark, state_dir, batch_id, token)
     return merge
 
 
@@ -125,6 +151,7 @@ def stream_web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     state_dir = r.output("sessions")
     run(requests.writeStream.foreachBatch(session_merger(state_dir, gap_minutes * 60, lateness_seconds)),
         r.checkpoint)
-    closed = read_or_empty(spark, os.path.join(state_dir, "closed"), f"{SESSION_SCHEMA}, batch_id long")
-    open_now = _latest_version(spark, os.path.join(state_dir, "open"), 1 << 62)
-    return closed.drop("batch_id").unionByName(open_now)
+    closed = read_or_empty(spark, os.path.join(state_dir, "closed"), f"{SESSION_SCHEMA}, batch_id long, run string")
+    closed = closed.join(committed_runs(spark, state_dir), ["batch_id", "run"], "left_semi")
+    open_now = _latest_version(spark, state_dir, 1 << 62)
+    return closed.drop("batch_id", "run").unionByName(open_now)

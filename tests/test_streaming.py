@@ -103,7 +103,8 @@ def test_order_counters_follow_batches_and_ignore_redeliveries(spark, scratch):
                                                     (1, s0, '{"id":"a","price":7}')]), 1)
     counters = stream_orders.order_metrics(spark, data, run_dir=run)
     assert as_set(counters) == [("a", 3, 13, 1), ("b", 1, 2, 2)]
-    assert spark.read.parquet(run.output("grand_total")).first()[0] == 15
+    totals = spark.read.schema("grand_total long, run string").parquet(run.output("grand_total"))
+    assert totals.orderBy(F.col("run").desc()).first()[0] == 15
 
 
 def test_replayed_batches_leave_outputs_unchanged(spark, scratch):
@@ -113,6 +114,15 @@ def test_replayed_batches_leave_outputs_unchanged(spark, scratch):
     writer(df, 0)
     writer(df, 0)
     assert read_batch_log(spark, log, "w string, n long").count() == 2
+    # A later invocation replaying batch 0 is skipped; its own batch 1 counts.
+    later = batch_log_writer(log)
+    later(df.limit(1), 0)
+    later(df.limit(1), 1)
+    assert sorted(tuple(r) for r in read_batch_log(spark, log, "w string, n long").collect()) == [
+        ("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
+    # Files of an attempt that never committed stay invisible.
+    df.write.parquet(os.path.join(log, "batch_id=2", "run=00000000000000dead"))
+    assert read_batch_log(spark, log, "w string, n long").where("batch_id = 2").count() == 0
 
     url = derby_url(scratch)
     lines = spark.createDataFrame([("x y", T0), ("x", T0)], "value string, arrived timestamp")
