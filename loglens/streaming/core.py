@@ -69,9 +69,14 @@ def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def commit(spark: SparkSession, path: str, batch_id: int, token: str) -> None:
-    """Record that batch ``batch_id`` was written completely by attempt ``token``."""
+    """Record that batch ``batch_id`` was written completely by attempt ``token``.
+
+    Appending keeps a retry possible when a crash interrupted an earlier
+    record before it became visible; a visible record makes every later
+    attempt skip the batch, so a batch never has two records.
+    """
     (spark.createDataFrame([(token,)], "run string")
-     .write.mode("errorifexists").parquet(os.path.join(path, COMMITS, f"batch_id={batch_id}")))
+     .write.mode("append").parquet(os.path.join(path, COMMITS, f"batch_id={batch_id}")))
 
 
 def batch_log_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
