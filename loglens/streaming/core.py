@@ -65,7 +65,9 @@ def committed_runs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return committed_runs(spark, path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    """Whether batch ``batch_id`` has a record; reads only that batch's record folder."""
+    record = os.path.join(path, COMMITS, f"batch_id={batch_id}")
+    return read_or_empty(spark, record, "run string").limit(1).count() > 0
 
 
 def commit(spark: SparkSession, path: str, batch_id: int, token: str) -> None:
