@@ -1,10 +1,9 @@
 """Live reports over the raw CDN log read as a stream of landing files.
 
 Event time is the bracketed time stamp read at its own offset. Windows
-are epoch-aligned. Window counts are added per micro-batch, so they keep no
-state and never drop late lines; the distinct-IP estimate per hour keeps a
-sketch per hour in state, bounded by a watermark of ``DEFAULT_DELAY`` behind
-the newest event, which covers log lines written up to three hours late.
+are epoch-aligned. Window counts and per-hour distinct-IP sketches are
+added per micro-batch and merged when read, so they keep no streaming state
+and never drop late lines.
 """
 
 from __future__ import annotations
@@ -31,9 +30,6 @@ from loglens.streaming.core import (
     sum_by_key,
 )
 
-DEFAULT_DELAY = "4 hours"
-
-
 def cdn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "cdn_lines")
 
@@ -105,15 +101,26 @@ def _events(spark: SparkSession, data_dir: str, **fields) -> DataFrame:
     return cdn_stream(spark, data_dir).select(*cols).dropna(subset=["ts", *fields])
 
 
-def stream_hourly_unique_ips_approx(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY,
-                                    rsd: float = 0.01, run_dir: StreamRun | None = None) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client IPs per event-time hour."""
+def stream_hourly_unique_ips_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14,
+                                    run_dir: StreamRun | None = None) -> DataFrame:
+    """HyperLogLog estimate of distinct client IPs per event-time hour.
+
+    Each micro-batch writes one mergeable HLL sketch per hour (2^14
+    buckets, about 0.8% relative error) to its batch log; the estimate is
+    the union of an hour's sketches. No state is kept and a line counts in
+    its own hour however late it arrives.
+    """
     r = run_dir or StreamRun.fresh(spark, "stream-hourly-ips")
-    events = _events(spark, data_dir, ip=L.client_ipv4).withWatermark("ts", delay)
-    est = events.groupBy(F.window("ts", "1 hour")).agg(F.approx_count_distinct("ip", rsd).alias("approx_unique_ips"))
-    run_to_batch_log(est, r.output(), r.checkpoint, transform=lambda df, _: flatten_window(df, "hour_start"))
-    log = read_batch_log(spark, r.output(), "hour_start timestamp, approx_unique_ips bigint")
-    return latest_by_key(log, ["hour_start"])
+    events = _events(spark, data_dir, ip=L.client_ipv4)
+
+    def per_batch(batch: DataFrame, _: int) -> DataFrame:
+        sketches = batch.groupBy(F.window("ts", "1 hour")).agg(F.hll_sketch_agg("ip", lg_config_k).alias("sketch"))
+        return flatten_window(sketches, "hour_start")
+
+    run_to_batch_log(events, r.output(), r.checkpoint, output_mode="append", transform=per_batch)
+    log = read_batch_log(spark, r.output(), "hour_start timestamp, sketch binary")
+    merged = log.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("hour_start", F.hll_sketch_estimate("sketch").alias("approx_unique_ips"))
 
 
 def _window_counts(events: DataFrame, r: StreamRun, key: str, length: str, slide: str | None,

@@ -229,3 +229,18 @@ def test_message_records_keep_values_and_render_nulls(spark, scratch):
     land(spark, data, "order_messages", rows, 0)
     out = stream_orders.message_stream_records(spark, data, run_dir=StreamRun(os.path.join(scratch, "run")))
     assert sorted(r.record for r in out.collect()) == ['(k1,{"id":1})', '(k3,null)', '(null, {"id" : 2} )']
+
+
+def test_hourly_ip_sketches_merge_across_batches(spark, scratch):
+    data = os.path.join(scratch, "data")
+    line = '10.0.{a}.{b} HIT 5 [01/Mar/2026:0{h}:10:00 +0800] "GET http://h/v/1.mp4 HTTP/1.1" 200 10 "-" "a"'
+    first = [(line.format(a=a, b=b, h=9), "edge01/access-2026030109.log") for a in range(3) for b in range(40)]
+    second = first[:60] + [(line.format(a=9, b=b, h=9), "f") for b in range(5)] + \
+        [(line.format(a=1, b=1, h=7), "f")]  # a late line for an earlier hour
+    land(spark, data, "cdn_lines", first, 0)
+    run = StreamRun(os.path.join(scratch, "run"))
+    stream_cdn.stream_hourly_unique_ips_approx(spark, data, run_dir=run)
+    land(spark, data, "cdn_lines", second, 1)
+    got = {r.hour_start: r.approx_unique_ips
+           for r in stream_cdn.stream_hourly_unique_ips_approx(spark, data, run_dir=run).collect()}
+    assert got == {dt.datetime(2026, 3, 1, 1, 0): 125, dt.datetime(2026, 2, 28, 23, 0): 1}
