@@ -188,8 +188,8 @@ def stream_late_cdn_lines(spark: SparkSession, data_dir: str, lateness_seconds:
 
     A line is late when its event time is earlier than its file hour minus
     ``lateness_seconds``. Late lines go to ``late`` and on-time lines to
-    ``main``; both are written per micro-batch into batch logs, so a replay
-    replaces its own output. Returns the late lines.
+    ``main``; both are written per micro-batch into batch logs with one
+    commit record, so a replayed batch is skipped. Returns the late lines.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-late-lines")
     checked = split_late_lines(cdn_stream(spark, data_dir), lateness_seconds)
