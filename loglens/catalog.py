@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "cdn_cache_hit_ratio": cdn.cdn_cache_hit_ratio,
     "cdn_edge_traffic": cdn.cdn_edge_traffic,
     "cdn_status_mix": cdn.cdn_status_mix,
+    "cdn_referer_sites": cdn.cdn_referer_sites,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,

@@ -387,3 +387,23 @@ def cdn_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("served_bytes"))
             .orderBy("hour", "status"))
+
+
+# Second quoted field of a line: the referer.
+REFERER = r'^[^"]*"[^"]*"[^"]*"([^"]*)"'
+# Host of an absolute URL.
+URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)"
+
+
+def cdn_referer_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct client IPs per referring site (host of the quoted referer).
+
+    Lines whose referer is '-', missing or not an absolute URL have no site
+    and are left out.
+    """
+    v = F.col("value")
+    referer = F.regexp_extract(v, REFERER, 1)
+    site = F.nullif(F.lower(F.regexp_extract(referer, URL_HOST, 1)), F.lit(""))
+    rows = _lines(spark, data_dir).select(site.alias("site"), L.client_ipv4(v).alias("ip")) \
+        .where(F.col("site").isNotNull())
+    return rows.groupBy("site").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("unique_ips"))
