@@ -30,23 +30,38 @@ def epoch_seconds(value: Column) -> Column:
 
 def instant_from_epoch(seconds: Column) -> Column:
     """Timestamp of an epoch-second count; NULL outside years 0001-9999."""
-    in_range = seconds.between(F.lit(-62135596800), F.lit(253402300799))
+    in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the timestamp range.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+UTC_NAMES = {"UTC", "Z", "GMT", "ETC/UTC", "ETC/GMT", "+00:00"}
+
+
 def wall_clock(seconds: Column, tz: str) -> Column:
     """Local date-time of an epoch instant in zone ``tz``, as TIMESTAMP_NTZ.
 
     Pure arithmetic from the epoch followed by an explicit zone conversion,
-    so the session and machine time zones play no part.
+    so the session and machine time zones play no part. Seconds outside the
+    timestamp range give NULL instead of an overflow error.
     """
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    utc = F.timestamp_add("SECOND", seconds, epoch)
+    in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
+    utc = F.timestamp_add("SECOND", F.when(in_range, seconds), epoch)
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def hour_of_day(seconds: Column, tz: str = "UTC") -> Column:
-    """Two-digit hour '00'-'23' of an epoch instant as shown in ``tz``."""
+    """Two-digit hour '00'-'23' of an epoch instant as shown in ``tz``.
+
+    In UTC the hour is plain modular arithmetic on the seconds, valid for
+    any 64-bit value; other zones go through ``wall_clock``.
+    """
+    if tz.upper() in UTC_NAMES:
+        hour = F.floor(F.pmod(seconds, F.lit(86400)) / F.lit(3600)).cast("int")
+        return F.lpad(hour.cast("string"), 2, "0")
     return F.date_format(wall_clock(seconds, tz), "HH")
 
 

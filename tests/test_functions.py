@@ -92,14 +92,18 @@ def test_epoch_hour_ignores_session_zone(spark, session_tz):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", session_tz)
     try:
-        df = spark.createDataFrame([("1487128633",), ("2524608000.75",), ("null",), (None,), ("12x",)], "v string")
+        df = spark.createDataFrame([("1487128633",), ("2524608000.75",), ("null",), (None,), ("12x",),
+                                    ("9223372036854775807",)], "v string")
         rows = df.select(epoch_seconds(F.col("v")).alias("e"),
                          hour_of_day(epoch_seconds(F.col("v")), "UTC").alias("utc"),
                          hour_of_day(epoch_seconds(F.col("v")), "Asia/Shanghai").alias("sh")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+    # Seconds beyond the timestamp range still have a UTC hour by arithmetic
+    # but no local time elsewhere; nothing overflows.
     assert [tuple(r) for r in rows] == [(1487128633, "03", "11"), (2524608000, "00", "08"),
-                                        (None, None, None), (None, None, None), (None, None, None)]
+                                        (None, None, None), (None, None, None), (None, None, None),
+                                        (9223372036854775807, "15", None)]
 
 
 def test_order_parsing(spark):
