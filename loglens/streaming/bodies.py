@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions import logs as L
 from loglens.sources.streams import stream_event_bodies
 from loglens.sources.tables import stream_table
-from loglens.streaming.core import StreamRun, land, latest_by_key, read_batch_log, run_to_batch_log
+from loglens.streaming.core import StreamRun, land, latest, latest_by_key, read_compacted, run_to_batch_log
 
 
 def event_body_stream(spark: SparkSession, data_dir: str, charset: str = "UTF-8",
@@ -29,4 +29,4 @@ def stream_event_body_pages(spark: SparkSession, data_dir: str, run_dir: StreamR
     pages = decoded.select(L.request_page(F.col("value")).alias("page")).where(F.col("page").isNotNull())
     hits = pages.groupBy("page").agg(F.count(F.lit(1)).alias("hits"))
     run_to_batch_log(hits, r.output(), r.checkpoint)
-    return latest_by_key(read_batch_log(spark, r.output(), "page string, hits bigint"), ["page"])
+    return latest_by_key(read_compacted(spark, r.output(), "page string, hits bigint", latest(["page"])), ["page"])

@@ -22,12 +22,16 @@ from loglens.streaming.core import (
     flatten_window,
     is_committed,
     land,
+    distinct_rows,
+    latest,
     latest_by_key,
     read_batch_log,
+    read_compacted,
     run,
     run_to_batch_log,
     run_token,
     sum_by_key,
+    summed,
 )
 
 def cdn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def cdn_incremental_ingest(spark: SparkSession, data_dir: str, run_dir: StreamRu
 def _distinct_log(sdf: DataFrame, keys: list[str], r: StreamRun, schema: str) -> DataFrame:
     """Write each key combination once (streaming de-duplication) to a batch log."""
     run_to_batch_log(sdf.dropDuplicates(keys), r.output(), r.checkpoint, output_mode="append")
-    return read_batch_log(sdf.sparkSession, r.output(), schema)
+    return read_compacted(sdf.sparkSession, r.output(), schema, distinct_rows)
 
 
 def stream_cdn_unique_ips(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
@@ -90,8 +94,9 @@ def stream_cdn_hourly_traffic(spark: SparkSession, data_dir: str, run_dir: Strea
               .dropna(subset=["hour", "bytes"]))
     sums = served.groupBy("hour").agg(F.sum("bytes").alias("bytes"))
     run_to_batch_log(sums, r.output(), r.checkpoint)
-    latest = latest_by_key(read_batch_log(spark, r.output(), "hour string, bytes bigint"), ["hour"])
-    return latest.select("hour", "bytes", L.to_gib(F.col("bytes")).alias("gib")).orderBy("hour")
+    log = read_compacted(spark, r.output(), "hour string, bytes bigint", latest(["hour"]))
+    per_hour = latest_by_key(log, ["hour"])
+    return per_hour.select("hour", "bytes", L.to_gib(F.col("bytes")).alias("gib")).orderBy("hour")
 
 
 def _events(spark: SparkSession, data_dir: str, **fields) -> DataFrame:
@@ -101,6 +106,11 @@ def _events(spark: SparkSession, data_dir: str, **fields) -> DataFrame:
     return cdn_stream(spark, data_dir).select(*cols).dropna(subset=["ts", *fields])
 
 
+def union_sketches(log: DataFrame) -> DataFrame:
+    """One HLL sketch per hour: the union of the hour's sketches in the log."""
+    return log.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def stream_hourly_unique_ips_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14,
                                     run_dir: StreamRun | None = None) -> DataFrame:
     """HyperLogLog estimate of distinct client IPs per event-time hour.
@@ -118,8 +128,8 @@ def stream_hourly_unique_ips_approx(spark: SparkSession, data_dir: str, lg_confi
         return flatten_window(sketches, "hour_start")
 
     run_to_batch_log(events, r.output(), r.checkpoint, output_mode="append", transform=per_batch)
-    log = read_batch_log(spark, r.output(), "hour_start timestamp, sketch binary")
-    merged = log.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    log = read_compacted(spark, r.output(), "hour_start timestamp, sketch binary", union_sketches)
+    merged = union_sketches(log)
     return merged.select("hour_start", F.hll_sketch_estimate("sketch").alias("approx_unique_ips"))
 
 
@@ -136,7 +146,8 @@ def _window_counts(events: DataFrame, r: StreamRun, key: str, length: str, slide
         return flatten_window(counts, "window_start", "window_end" if slide else None)
 
     run_to_batch_log(events, r.output(), r.checkpoint, output_mode="append", transform=per_batch)
-    return read_batch_log(events.sparkSession, r.output(), schema)
+    group_cols = ["window_start", "window_end", key] if slide else ["window_start", key]
+    return read_compacted(events.sparkSession, r.output(), schema, summed(group_cols, ["hits"]))
 
 
 def stream_top_ips_window(spark: SparkSession, data_dir: str, k: int = 10, window: str = "10 minutes",

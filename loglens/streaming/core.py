@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from loglens.session import run_folder
 from loglens.sinks.files import read_or_empty
@@ -119,9 +120,56 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_DATA = "_snapshot_data"
+
+
+def latest_snapshot(spark: SparkSession, path: str):
+    """(upto, run) of the newest recorded snapshot of a batch log, or None."""
+    marks = read_or_empty(spark, os.path.join(path, SNAPSHOTS), "run string, upto long")
+    return marks.orderBy(F.col("upto").desc()).first()
+
+
 def read_batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Committed rows of a batch log with their ``batch_id`` (empty before the first batch)."""
-    return only_committed(read_or_empty(spark, path, f"{schema}, batch_id long, run string"), path)
+    """Committed rows of a batch log with their ``batch_id`` (empty before the first batch).
+
+    When the log has been compacted, the newest snapshot stands for every
+    batch up to its ``upto`` (its rows carry that batch id) and only later
+    batches are read individually.
+    """
+    log = only_committed(read_or_empty(spark, path, f"{schema}, batch_id long, run string"), path)
+    snap = latest_snapshot(spark, path)
+    if snap is None:
+        return log
+    folder = os.path.join(path, SNAPSHOT_DATA, f"upto={snap['upto']}", f"run={snap['run']}")
+    base = read_or_empty(spark, folder, schema).withColumn("batch_id", F.lit(snap["upto"]).cast("long"))
+    return base.unionByName(log.where(F.col("batch_id") > snap["upto"]))
+
+
+def compact_batch_log(spark: SparkSession, path: str, schema: str,
+                      reduce: Callable[[DataFrame], DataFrame], every: int = 100) -> bool:
+    """Write a snapshot of the log when ``every`` batches have been added since the last one.
+
+    ``reduce`` turns the log (with ``batch_id``) into its compact form with
+    the columns of ``schema``, for example ``latest_by_key`` or
+    ``sum_by_key``; reading the snapshot plus later batches gives the same
+    result as reading every batch. Snapshots are written under a fresh run
+    token and then recorded, and batches are never removed, so a crash
+    during compaction leaves the log as it was. Returns whether a snapshot
+    was written.
+    """
+    snap = latest_snapshot(spark, path)
+    done = snap["upto"] if snap else -1
+    newest = committed_runs(spark, path).agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - done < every:
+        return False
+    token = run_token()
+    compact = reduce(read_batch_log(spark, path, schema).where(F.col("batch_id") <= newest))
+    folder = os.path.join(path, SNAPSHOT_DATA, f"upto={newest}", f"run={token}")
+    compact.select(*StructType.fromDDL(schema).fieldNames()).write.mode("errorifexists").parquet(folder)
+    (spark.createDataFrame([(token,)], "run string")
+     .write.mode("append").parquet(os.path.join(path, SNAPSHOTS, f"upto={newest}")))
+    return True
 
 
 def only_committed(log: DataFrame, path: str) -> DataFrame:
@@ -180,3 +228,25 @@ def preview_stream(sdf: DataFrame, checkpoint: str, n: int = 20, available_now:
     """Print the first ``n`` rows of every micro-batch (console sink)."""
     writer = sdf.writeStream.format("console").option("numRows", n).option("truncate", "false")
     return run(writer, checkpoint, available_now=available_now)
+
+
+def read_compacted(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame],
+                   every: int = 100) -> DataFrame:
+    """``read_batch_log`` after compacting the log if ``every`` batches have piled up."""
+    compact_batch_log(spark, path, schema, reduce, every)
+    return read_batch_log(spark, path, schema)
+
+
+def summed(key: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reducer for logs of additive deltas."""
+    return lambda log: sum_by_key(log, key, measures)
+
+
+def latest(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reducer for logs of running values emitted in update mode."""
+    return lambda log: latest_by_key(log, key)
+
+
+def distinct_rows(log: DataFrame) -> DataFrame:
+    """Reducer for logs of first sightings."""
+    return log.drop("batch_id").distinct()

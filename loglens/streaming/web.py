@@ -16,9 +16,10 @@ from loglens.streaming.core import (
     commit,
     committed_runs,
     is_committed,
+    latest,
     latest_by_key,
     only_committed,
-    read_batch_log,
+    read_compacted,
     run,
     run_to_batch_log,
     run_token,
@@ -76,7 +77,7 @@ def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: Stream
              .where(F.col("page").isNotNull()))
     hits = pages.groupBy("page").agg(F.count(F.lit(1)).alias("hits"))
     run_to_batch_log(hits, r.output(), r.checkpoint)
-    return latest_by_key(read_batch_log(spark, r.output(), "page string, hits bigint"), ["page"])
+    return latest_by_key(read_compacted(spark, r.output(), "page string, hits bigint", latest(["page"])), ["page"])
 
 
 SESSION_SCHEMA = "client string, session_start timestamp, session_end timestamp, requests bigint"

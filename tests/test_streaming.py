@@ -244,3 +244,22 @@ def test_hourly_ip_sketches_merge_across_batches(spark, scratch):
     got = {r.hour_start: r.approx_unique_ips
            for r in stream_cdn.stream_hourly_unique_ips_approx(spark, data, run_dir=run).collect()}
     assert got == {dt.datetime(2026, 3, 1, 1, 0): 125, dt.datetime(2026, 2, 28, 23, 0): 1}
+
+
+def test_compacted_logs_read_the_same(spark, scratch):
+    from loglens.streaming.core import compact_batch_log, latest_by_key, sum_by_key
+
+    log = os.path.join(scratch, "log")
+    writer = batch_log_writer(log)
+    for i in range(5):
+        writer(spark.createDataFrame([("a", i), (f"k{i}", 1)], "w string, n long"), i)
+    schema = "w string, n long"
+    before_latest = as_set(latest_by_key(read_batch_log(spark, log, schema), ["w"]))
+    before_sum = as_set(sum_by_key(read_batch_log(spark, log, schema), ["w"], ["n"]))
+    assert not compact_batch_log(spark, log, schema, lambda df: latest_by_key(df, ["w"]), every=10)
+    assert compact_batch_log(spark, log, schema, lambda df: latest_by_key(df, ["w"]), every=3)
+    writer(spark.createDataFrame([("a", 9)], schema), 5)
+    after = as_set(latest_by_key(read_batch_log(spark, log, schema), ["w"]))
+    assert after == [("a", 9)] + [r for r in before_latest if r[0] != "a"]
+    assert read_batch_log(spark, log, schema).where("batch_id <= 4").count() == 6
+    assert before_sum == [("a", 10), ("k0", 1), ("k1", 1), ("k2", 1), ("k3", 1), ("k4", 1)]
