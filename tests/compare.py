@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -31,8 +32,8 @@ def _norm(value):
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
-    if hasattr(value, "__int__") and type(value).__name__ in ("Decimal",):
-        return int(value)
+    if isinstance(value, Decimal):
+        return int(value) if value == value.to_integral_value() else float(value)
     return value
 
 
