@@ -70,14 +70,20 @@ def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun |
     return only_committed(stored, r.output()).select("page", "line")
 
 
-def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
-    """Running hits per page; each micro-batch emits only pages whose count changed."""
+def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
+                             compact_every: int = 100) -> DataFrame:
+    """Running hits per page; each micro-batch emits only pages whose count changed.
+
+    The batch log is compacted once ``compact_every`` batches have been
+    added since the last snapshot.
+    """
     r = run_dir or StreamRun.fresh(spark, "stream-page-hits")
     pages = (access_stream(spark, data_dir).select(L.request_page(F.col("value")).alias("page"))
              .where(F.col("page").isNotNull()))
     hits = pages.groupBy("page").agg(F.count(F.lit(1)).alias("hits"))
     run_to_batch_log(hits, r.output(), r.checkpoint)
-    return latest_by_key(read_compacted(spark, r.output(), "page string, hits bigint", latest(["page"])), ["page"])
+    log = read_compacted(spark, r.output(), "page string, hits bigint", latest(["page"]), every=compact_every)
+    return latest_by_key(log, ["page"])
 
 
 SESSION_SCHEMA = "client string, session_start timestamp, session_end timestamp, requests bigint"

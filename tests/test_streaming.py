@@ -263,3 +263,14 @@ def test_compacted_logs_read_the_same(spark, scratch):
     assert after == [("a", 9)] + [r for r in before_latest if r[0] != "a"]
     assert read_batch_log(spark, log, schema).where("batch_id <= 4").count() == 6
     assert before_sum == [("a", 10), ("k0", 1), ("k1", 1), ("k2", 1), ("k3", 1), ("k4", 1)]
+
+
+def test_running_page_hits_with_compaction(spark, scratch):
+    data = os.path.join(scratch, "data")
+    run = StreamRun(os.path.join(scratch, "run"))
+    line = '1.1.1.1 - - [01/Mar/2026:00:00:00 +0800] "GET /x/{p} HTTP/1.1" 200 1'
+    for i, pages in enumerate([["a", "b"], ["a"], ["c", "a"], ["b"]]):
+        land(spark, data, "access_lines", [(line.format(p=p), "f") for p in pages], i)
+        out = stream_web.stream_page_hits_running(spark, data, run_dir=run, compact_every=2)
+    assert as_set(out) == [("a", 3), ("b", 2), ("c", 1)]
+    assert os.path.isdir(os.path.join(run.output(), "_snapshots"))
