@@ -277,14 +277,14 @@ def rows_of(table: pa.Table, name: str, size: int) -> np.ndarray:
     return np.repeat(np.asarray(table["block"]), counts)
 
 
-def factor_windows(table: pa.Table, keep_first: bool) -> pa.Table:
+def factor_windows(table: pa.Table, keep_first: bool) -> list[np.ndarray]:
     """Parse the fragments of one bucket against the windows indexed in it.
 
     The index holds the first place of each window, by document id, block and
     position. A factor copies consecutive windows from consecutive places;
     where it breaks, the next window is looked up anew, so windows across the
     border of two factors are found as well. Returned are the factors of
-    windows to remove: those with an earlier place or, unless the first copy
+    windows to remove as (block, start, length) arrays: those with an earlier place or, unless the first copy
     is kept, with any other.
     """
     done = unpacked(table, "done", np.int32)
@@ -311,6 +311,6 @@ def factor_windows(table: pa.Table, keep_first: bool) -> pa.Table:
     first = np.flatnonzero(copied & ~goes_on)
     factor = np.cumsum(copied & ~goes_on)[copied] - 1
     size = np.bincount(factor, minlength=len(first))
-    return run_table(np.concatenate([block[fragment[first]], done_block]),
-                     np.concatenate([starts[fragment[first]] + inner[first], done]),
-                     np.concatenate([size, np.ones(len(done), np.int64)]))
+    return [np.concatenate([block[fragment[first]], done_block]),
+            np.concatenate([starts[fragment[first]] + inner[first], done]),
+            np.concatenate([size, np.ones(len(done), np.int64)])]

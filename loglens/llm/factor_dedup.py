@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     factors = (texts.groupBy("block").cogroup(grams.groupBy("block"))
                .applyInArrow(candidates, blocks.WINDOW_ROWS)
-               .groupBy("bucket").applyInArrow(lambda t: blocks.factor_windows(t, keep_first=True), blocks.RUNS))
+               .groupBy("bucket").applyInArrow(lambda t: blocks.run_table(*blocks.factor_windows(t, keep_first=True)),
+                                                   blocks.RUNS))
     return blocks.cut_out(texts, factors, windows)
 
 

@@ -68,8 +68,9 @@ def repeated_starts(symbols: np.ndarray, group: np.ndarray, width: int, columns:
     return out
 
 
-def compare_fragments(table: pa.Table, width: int, reach: int, keep_first: bool, limit: int = 20000) -> pa.Table:
-    """Runs of repeated windows among the fragments of one bucket.
+def compare_fragments(table: pa.Table, width: int, reach: int, keep_first: bool,
+                      limit: int = 20000) -> list[np.ndarray]:
+    """Runs of repeated windows, as (block, start, length), among the fragments of one bucket.
 
     ``reach`` is the largest distance from a window's start to its gram.
     Groups of one gram are sorted together, about ``limit`` fragments at a
@@ -107,7 +108,7 @@ def compare_fragments(table: pa.Table, width: int, reach: int, keep_first: bool,
         for out, values in zip(found, (block[part[which]],
                                        starts[part[which]] + column - (reach - before[part[which]]), length)):
             out.append(values)
-    return blocks.run_table(*map(np.concatenate, found))
+    return [np.concatenate(values) for values in found]
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 200,
@@ -175,9 +176,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def compare(table: pa.Table) -> pa.Table:
         sorted_here = pc.greater(pc.binary_length(table["grams"]), 0)
-        return pa.concat_tables([
-            compare_fragments(table.filter(sorted_here), width, reach, keep_first),
-            blocks.factor_windows(table.filter(pc.invert(sorted_here)), keep_first)])
+        found = zip(compare_fragments(table.filter(sorted_here), width, reach, keep_first),
+                    blocks.factor_windows(table.filter(pc.invert(sorted_here)), keep_first))
+        return blocks.run_table(*map(np.concatenate, found))
 
     runs = (texts.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(candidates, _ROWS)
             .groupBy("bucket").applyInArrow(compare, blocks.RUNS))
