@@ -22,6 +22,9 @@ _BASE = U64(0x9E3779B97F4A7C17)
 _BASE_INVERSE = U64(pow(0x9E3779B97F4A7C17, -1, 2**64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+# For words without punctuation: everything but letters, digits and bytes above ASCII.
+_MARKS = np.ones(256, bool)
+_MARKS[48:58] = _MARKS[65:91] = _MARKS[97:123] = _MARKS[128:] = False
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -88,9 +91,12 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False):
-    """Hash every word: (hashes, first word of each document, word starts, word ends)."""
-    inside = ~_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, bare: bool = False):
+    """Hash every word: (hashes, first word of each document, word starts, word ends).
+
+    ``lower`` hashes A-Z like a-z; ``bare`` leaves punctuation out of words.
+    """
+    inside = ~(_MARKS if bare else _SPACE)[data]
     begins, ends = inside.copy(), inside.copy()
     if len(data):
         begins[1:] &= ~inside[:-1]
@@ -100,13 +106,19 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False):
         begins[edges] = inside[edges]
         ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    hashes = span_hashes(data, start, end, lower)
+    return hashes, np.searchsorted(start, offsets), start, end
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; spans come in order of their starts."""
     codes, hashes, i = _LOWER_CODES if lower else _BYTE_CODES, np.zeros(len(start), np.uint64), 0
     while i < len(start):
-        lo, j = start[i], max(i + 1, int(np.searchsorted(end, start[i] + (1 << 20))))
-        sums, inverse = _prefix_hash(codes[data[lo:end[j - 1]]])
+        lo, j = start[i], int(np.searchsorted(start, start[i] + (1 << 20)))
+        sums, inverse = _prefix_hash(codes[data[lo:end[i:j].max()]])
         hashes[i:j] = mix((sums[end[i:j] - lo] - sums[start[i:j] - lo]) * inverse[start[i:j] - lo])
         i = j
-    return hashes, np.searchsorted(start, offsets), start, end
+    return hashes
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -84,12 +84,14 @@ def block_count(docs: DataFrame, text_col: str) -> int:
 
 
 def deal(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """(block, key, id, text, rest): ``rest`` holds the other columns, whatever their names."""
+    """(block, key, id, text, missing, rest): ``rest`` holds the other columns, ``missing`` marks null texts."""
+    filler = "_" * (1 + max(map(len, docs.columns)))  # a struct needs a column, and none may be there twice
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     return docs.select(F.pmod(key, F.lit(n)).cast("int").alias("block"), key.alias("key"),
                        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       F.struct(*others, F.lit(0).alias("_")).alias("rest"))
+                       F.col(text_col).isNull().alias("missing"),
+                       F.struct(*others, F.lit(0).alias(filler)).alias("rest"))
 
 
 def repeated_grams(texts: DataFrame, n: int, windows: Windows) -> DataFrame:
@@ -162,11 +164,11 @@ REMOVED = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("n_units", T.LongType()),
     T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
                                                     T.StructField("end", T.LongType())]))),
-    T.StructField("kept", T.BinaryType())])
+    T.StructField("kept", T.BinaryType()), T.StructField("missing", T.BooleanType())])
 
 
 def cut_out(texts: DataFrame, runs: DataFrame, windows: Windows) -> DataFrame:
-    """Remove the units that flagged windows cover: (id, n_units, spans, kept, rest).
+    """Remove the units that flagged windows cover: (id, n_units, spans, kept, missing, rest).
 
     ``runs`` has the flagged windows of each block as runs of window starts.
     Spans count units from the start of the document and do not touch each
@@ -197,7 +199,8 @@ def cut_out(texts: DataFrame, runs: DataFrame, windows: Windows) -> DataFrame:
                 kept.append(joined_words(block, left_over))
         return pa.table({"id": block.table["id"], "n_units": pa.array(counts, pa.int64()),
                          "spans": pa.array(spans, span_type),
-                         "kept": pa.array(kept, pa.binary()), "rest": block.table["rest"]})
+                         "kept": pa.array(kept, pa.binary()), "missing": block.table["missing"],
+                         "rest": block.table["rest"]})
 
     schema = T.StructType([*REMOVED.fields, texts.schema["rest"]])
     return texts.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(apply, schema)

@@ -117,8 +117,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     With ``keep_first`` the first copy, by document id and position, stays.
     Returns one row a document: ``id``, ``n_units`` (bytes), ``spans``
-    (removed byte ranges), ``kept`` (remaining bytes) and ``rest`` (a struct
-    with all other input columns).
+    (removed byte ranges), ``kept`` (remaining bytes), ``missing`` (the text
+    was null) and ``rest`` (a struct with all other input columns).
 
     Null texts count as empty and lose nothing, like texts shorter than
     ``width``. Null ids come last. Rows that share an id are separate
