@@ -7,6 +7,7 @@ the last keep the columns of the documents.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 200 bytes and more that occur before; documents that lose all text go."""
-    @F.pandas_udf("string")
-    def text_of(kept):
-        return kept.str.decode("utf-8", "ignore")  # a cut may leave part of a character
+    @F.arrow_udf("string")
+    def text_of(kept: pa.Array) -> pa.Array:
+        return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()])  # a cut may split a character
 
     cut = remove_repeated_strings(docs, keep_first=True).where("octet_length(kept) > 0 or n_units = 0")
     changed = F.size("spans") > 0

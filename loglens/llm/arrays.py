@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 U64 = np.uint64
 _RNG = np.random.default_rng(20240501)
@@ -27,6 +28,14 @@ _MARKS = np.ones(256, bool)
 _MARKS[48:58] = _MARKS[65:91] = _MARKS[97:123] = _MARKS[128:] = False
 
 
+def small_batches(rows: DataFrame, most: int = 2000) -> DataFrame:
+    """The same rows, with Spark told to hand texts to Python in batches that stay small in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(rows.sparkSession.conf.get(name)) <= most:
+        rows.sparkSession.conf.set(name, str(most))
+    return rows
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over the whole range (one to one)."""
     x = values.astype(np.uint64, copy=True)
@@ -52,7 +61,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, size: int = (1 << 20) - 1):
+def slices(offsets: np.ndarray, size: int = 1 << 18):
     """Split documents into runs of about ``size`` bytes; a longer document stands alone."""
     first, n = 0, len(offsets) - 1
     while first < n:
@@ -71,7 +80,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefix_hash(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(16, int(len(codes)).bit_length())
+    size = 1 << max(12, int(len(codes)).bit_length())
     powers, inverse = _powers(size)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers[:len(codes)], out=sums[1:])
@@ -114,7 +123,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     """A 64-bit hash of the bytes of each span; spans come in order of their starts."""
     codes, hashes, i = _LOWER_CODES if lower else _BYTE_CODES, np.zeros(len(start), np.uint64), 0
     while i < len(start):
-        lo, j = start[i], int(np.searchsorted(start, start[i] + (1 << 20)))
+        lo, j = start[i], int(np.searchsorted(start, start[i] + (1 << 18)))
         sums, inverse = _prefix_hash(codes[data[lo:end[i:j].max()]])
         hashes[i:j] = mix((sums[end[i:j] - lo] - sums[start[i:j] - lo]) * inverse[start[i:j] - lo])
         i = j

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from loglens.llm import arrays
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Grams with more occurrences are compared window by window, dealt by the window's own hash.
 HOT = 2000
 
@@ -62,7 +62,7 @@ class Block:
             self.codes, self.edges = None, self.offsets
         self.windows = windows
 
-    def pieces(self, size: int = 1 << 19):
+    def pieces(self, size: int = 1 << 18):
         """Runs of window starts: (first start, grams' hashes, minimizer of each window or -1)."""
         w, total = self.windows, int(self.edges[-1])
         ends = self.edges[1:]
@@ -88,7 +88,7 @@ def deal(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
     filler = "_" * (1 + max(map(len, docs.columns)))  # a struct needs a column, and none may be there twice
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    return docs.select(F.pmod(key, F.lit(n)).cast("int").alias("block"), key.alias("key"),
+    return arrays.small_batches(docs).select(F.pmod(key, F.lit(n)).cast("int").alias("block"), key.alias("key"),
                        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.col(text_col).isNull().alias("missing"),
                        F.struct(*others, F.lit(0).alias(filler)).alias("rest"))
@@ -180,9 +180,9 @@ def cut_out(texts: DataFrame, runs: DataFrame, windows: Windows) -> DataFrame:
         starts = np.frombuffer(b"".join(right["starts"].to_pylist()), np.int32).astype(np.int64)
         ends = starts + np.frombuffer(b"".join(right["lengths"].to_pylist()), np.int32) + windows.width - 1
         total = int(block.edges[-1])
-        depth = np.bincount(starts, minlength=total + 1).astype(np.int32)
-        depth -= np.bincount(ends, minlength=total + 1).astype(np.int32)
-        gone = np.cumsum(depth[:total], dtype=np.int32) > 0
+        gone = np.zeros(total, bool)
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            gone[a:b] = True
         spans, kept, counts = [], [], []
         for a, b in zip(block.edges, block.edges[1:]):
             part = gone[a:b]

@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,26 +150,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
         "item is not null and words is not null").distinct()
     passes = max(1, math.ceil(items.count() / ITEMS))
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    out = docs.select(columns, F.col(text_col).alias("text"), F.array().cast(MATCHES).alias("matches"))
+    out = arrays.small_batches(docs).select(columns, F.array().cast(MATCHES).alias("matches"))
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k).orderBy("item", "words").collect()
         index = ItemIndex([r.item for r in rows], [r.words for r in rows], width)
 
         def search(batches, index=index):
             for batch in batches:
-                data, offsets = arrays.text_bytes(batch["text"])
+                data, offsets = arrays.text_bytes(pc.struct_field(batch["row"], text_col))
                 found = batch["matches"].to_pylist()
-                for a, b in arrays.slices(offsets, 1 << 19):
+                for a, b in arrays.slices(offsets, 1 << 17):
                     words, first, _, _ = arrays.words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a],
                                                       lower=True)
                     for (doc, item), (similarity, start) in sorted(index.search(words, first, least).items()):
                         found[a + doc].append({"item_id": index.ids[item], "similarity": similarity,
                                                "first_word": start})
-                yield pa.RecordBatch.from_arrays([batch["row"], batch["text"],
-                                                  pa.array(found, batch["matches"].type)], ["row", "text", "matches"])
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, batch["matches"].type)],
+                                                 ["row", "matches"])
 
         out = out.mapInArrow(search, out.schema)
-    return out.select("row", "matches")
+    return out
 
 
 def leaked_items(spark, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def token_trees(docs: DataFrame, text_col: str = "text", vocabulary: str | None
                             ((borders[leaf] - edges[i]).tolist(), build_tree(before[ends] - before[leaf]).tolist()))
         return pd.DataFrame(rows, columns=["starts", "sums"])
 
-    return docs.withColumn("token_tree", trees(F.col(text_col)))
+    return arrays.small_batches(docs).withColumn("token_tree", trees(F.col(text_col)))
 
 
 def recount(text: str, starts: np.ndarray, sums: np.ndarray, edits, encode) -> tuple[int, int]:

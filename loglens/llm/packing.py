@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loglens.llm import arrays, tokens
 
 #: Tokens that are packed together; bounds a task's memory.
-POOL = 4_000_000
+POOL = 2_000_000
 PIECES = ("id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, `offset` long")
 
 
@@ -105,7 +105,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
         if pool:
             yield write(pool, sequence)[0]
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(fill, PIECES)
+    return arrays.small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(fill, PIECES)
 
 
 def packed_documents(spark, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import tiktoken
 VOCABULARY = "byte_bpe_50k.json"
 # How the tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 500_000
+_REMEMBERED = 60_000
 
 # A space is no border before a control, a space or the first byte of a wide space (U+0085 to U+3000).
 _VISIBLE = np.ones(256, bool)
@@ -31,8 +31,8 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> tuple[tiktoken.Encoding, dict[bytes, np.ndarray]]:
-    """The encoding of a tokenizer file, and the pieces this process has encoded so far."""
+def encoder(path: str) -> tuple[tiktoken.Encoding, list[dict[bytes, bytes]]]:
+    """The encoding of a tokenizer file, and the pieces this process has met lately, newer and older ones."""
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
     # The file writes printable bytes as themselves and the others as characters from U+0100 on.
@@ -41,7 +41,7 @@ def encoder(path: str) -> tuple[tiktoken.Encoding, dict[bytes, np.ndarray]]:
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()
              if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), {}
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), [{}, {}]
 
 
 def borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -60,17 +60,19 @@ def encode(path: str, data: np.ndarray, offsets: np.ndarray):
                                    [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
     distinct = pieces.dictionary_encode()
     encoding, known = encoder(path)
-    if len(known) > _REMEMBERED:
-        known.clear()
+    if len(known[0]) > _REMEMBERED:
+        known[:] = {}, known[0]
+    new, old = known
     tokens = []
     for piece in distinct.dictionary.to_pylist():
-        ids = known.get(piece)
+        ids = new.get(piece)
         if ids is None:
-            ids = known[piece] = np.array(encoding.encode_ordinary(piece.decode("utf-8", "replace")), np.uint32)
+            ids = new[piece] = old.get(piece) or np.array(
+                encoding.encode_ordinary(piece.decode("utf-8", "replace")), np.uint32).tobytes()
         tokens.append(ids)
-    sizes = np.array([len(t) for t in tokens], np.int64)
+    sizes = np.array([len(t) // 4 for t in tokens], np.int64)
     first = np.cumsum(sizes) - sizes
-    flat = np.concatenate(tokens) if tokens else np.zeros(0, np.uint32)
+    flat = np.frombuffer(b"".join(tokens), np.uint32)
     code = np.asarray(distinct.indices)
     before = np.zeros(len(code) + 1, np.int64)
     np.cumsum(sizes[code], out=before[1:])

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 1.0, 0.0, _constant(3.0 if toxic.any() else -3.0))
     places, parts = 1 << BITS, 64
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = arrays.small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def which(batch):
         at = np.minimum(np.searchsorted(ids, np.asarray(batch["id"].fill_null(-1))), len(ids) - 1)
@@ -238,7 +239,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
             out, passages = [], [[] for _ in range(batch.num_rows)]
-            for a, b, place, first, start, end in _word_lists(batch["text"]):
+            for a, b, place, first, start, end in _word_lists(pc.struct_field(batch["row"], text_col)):
                 scores = model.scores[place]
                 words = np.diff(first)
                 out.append(model.probability(_best(scores, first), words))
@@ -249,7 +250,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
                 [batch["row"], pa.array(np.concatenate(out) if out else [], pa.float64()), pa.array(passages, kind)],
                 ["row", "score", "passages"])
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    rows = arrays.small_batches(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.mapInArrow(apply, f"row {rows.schema['row'].dataType.simpleString()}, score double, "
                                   "passages array<struct<start:long,end:long,score:double>>")
 
