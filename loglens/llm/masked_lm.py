@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from loglens.llm import arrays
 
 #: Output classes: the most frequent words have one each, all others share the rest by hash.
-CLASSES, FREQUENT = 256, 192
-REACH, WIDTH = 3, 24
+CLASSES, FREQUENT = 128, 96
+REACH, WIDTH = 3, 16
 ROUNDS, MASKED = 2, 0.15
 _PLACE_BITS, _PARTS = 18, 16
 
@@ -52,15 +52,16 @@ class Network:
         scores -= scores.max(1, keepdims=True)
         likely = np.exp(scores)
         total = likely.sum(1)
-        return rows, hidden, scores, likely / total[:, None], np.log(total)
+        return rows, hidden, scores, likely, total
 
     def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         _, _, scores, _, total = self.forward(context)
-        return scores[np.arange(len(target)), target] - total
+        return scores[np.arange(len(target)), target] - np.log(total)
 
     def train(self, context: np.ndarray, target: np.ndarray, rate: float = 0.05) -> None:
         """One adaptive gradient step on a batch."""
-        rows, hidden, _, error, _ = self.forward(context)
+        rows, hidden, _, error, total = self.forward(context)
+        error /= total[:, None]
         error[np.arange(len(target)), target] -= 1
         error /= len(target)
         back = (error @ self.outputs) * (1 - hidden * hidden)
