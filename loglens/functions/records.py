@@ -17,14 +17,22 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 SIGNED_DIGITS = r"^-?[0-9]+$"
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def strip(value: Column) -> Column:
+    """Text without surrounding white space of any kind, not only spaces."""
+    return F.trim(value, F.lit(WHITE_SPACE))
+
+
 def blank_to_null(value: Column) -> Column:
     """Trim surrounding white space and turn '' into NULL."""
-    return F.nullif(F.trim(value), F.lit(""))
+    return F.nullif(strip(value), F.lit(""))
 
 
 def epoch_seconds(value: Column) -> Column:
     """Whole epoch seconds of a trimmed text value, or NULL when malformed."""
-    digits = F.nullif(F.regexp_extract(F.trim(value), EPOCH_SECONDS, 1), F.lit(""))
+    digits = F.nullif(F.regexp_extract(strip(value), EPOCH_SECONDS, 1), F.lit(""))
     return digits.try_cast("long")
 
 
@@ -72,7 +80,7 @@ def integer_field(value: Column, type_name: str = "int", pattern: str = SIGNED_D
 
 def lenient_int(value: Column, type_name: str = "int") -> Column:
     """Trimmed text read as an integer type; NULL when not a valid number or out of range."""
-    return integer_field(F.trim(value), type_name, INTEGER_TEXT)
+    return integer_field(strip(value), type_name, INTEGER_TEXT)
 
 
 def format_record(template: str, *cols: Column) -> Column:

@@ -57,5 +57,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         dangling_mass = stats["dm"] or 0.0
         if stats["diff"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['diff']} after {max_iter} steps")
     weighted.unpersist()
     return ranks.select("node", "rank")

@@ -68,13 +68,17 @@ def assign_sessions(df: DataFrame, client: str, start: str, end: str, gap_second
 
 
 def sessionize(requests: DataFrame, client: str, ts: str, gap_seconds: int,
-               extra_aggs: list | None = None,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per session of point requests: client, session_start, session_end, requests."""
-    marked = assign_sessions(requests, client, ts, ts, gap_seconds, bucket_seconds)
-    return (marked.groupBy(client, "session_start")
-            .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("requests"),
-                 *(extra_aggs or [])))
+               extra_aggs: list | None = None) -> DataFrame:
+    """One row per session of point requests: client, session_start, session_end, requests.
+
+    Spark's session window ends before the next one starts, so a microsecond
+    more keeps requests exactly ``gap_seconds`` apart together.
+    """
+    window = F.session_window(ts, f"{gap_seconds} seconds 1 microseconds")
+    return (requests.where(F.col(ts).isNotNull()).groupBy(client, window)
+            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
+                 F.count(F.lit(1)).alias("requests"), *(extra_aggs or []))
+            .drop("session_window"))
 
 
 def merge_sessions(intervals: DataFrame, client: str, gap_seconds: int,

@@ -28,7 +28,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_header(c0: Column) -> Column:
     """True for a copy of the header line."""
-    return F.coalesce(F.trim(c0) == F.lit("req_id"), F.lit(False))
+    return F.coalesce(R.strip(c0) == F.lit("req_id"), F.lit(False))
 
 
 def _data_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def csv_epoch_hours(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Data
 
 def _digits(c: Column) -> Column:
     """Trimmed value as a long when it is decimal digits only."""
-    text = F.trim(c)
+    text = R.strip(c)
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
 
 
@@ -102,7 +102,7 @@ def cdn_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_row_reason() -> Column:
     """First failing check of an export row, or NULL for a usable row."""
-    t = {c: F.trim(F.col(c)) for c in CSV_COLUMNS}
+    t = {c: R.strip(F.col(c)) for c in CSV_COLUMNS}
     return (F.when(F.coalesce(t["_c0"] == F.lit("req_id"), F.lit(False)), F.lit("header"))
             .when(t["_c1"].isNull() | t["_c1"].isin("", "-"), F.lit("no_ip"))
             .when(~F.coalesce(t["_c4"].rlike(R.EPOCH_SECONDS), F.lit(False)), F.lit("bad_time"))
@@ -140,7 +140,7 @@ def cdn_log_csv_reconcile(spark: SparkSession, data_dir: str, tz: str = "Asia/Sh
            .agg(F.count(F.lit(1)).alias("log_requests"),
                 F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("log_bytes")))
     served = _digits(F.col("_c8"))
-    status_ok = F.trim(F.col("_c7")).isin("200", "206", "304")
+    status_ok = R.strip(F.col("_c7")).isin("200", "206", "304")
     csv = (_data_rows(spark, data_dir)
            .select(R.hour_of_day(R.epoch_seconds(F.col("_c4")), tz).alias("hour"),
                    F.when(status_ok, served).alias("bytes"))

@@ -23,6 +23,7 @@ from loglens.functions import (
     tokenize,
     video_file,
 )
+from loglens.functions.records import lenient_int
 from loglens.plans.people import parse_people
 
 
@@ -115,6 +116,17 @@ def test_order_parsing(spark):
                    ("1", None), (None, None), (None, 1), (None, None)]
 
 
+def test_order_parsing_is_strict(spark):
+    values = ["{'id':1,'price':5}", '{"id":1,"price":5} x', '{"id":1,"price":5},{"id":2}', '{"id":{"a":1},"price":5}',
+              '{"id":true,"price":5}', '{"id":1.50,"price":[5]}', ' {"id":"\\t8\\n","price":"\\t5 "} ', "3"]
+    got = [tuple(r) for r in one_column(spark, values, parse_order)]
+    assert got == [(None, None)] * 3 + [(None, 5), (None, 5), ("1.50", None), ("8", 5), (None, None)]
+
+
+def test_white_space_is_more_than_spaces(spark):
+    assert [r for r in one_column(spark, ["\t7\n", " 7 ", "7\x0b", "7 7"], lenient_int)] == [7, 7, 7, None]
+
+
 def test_people_fields(spark):
     df = spark.createDataFrame([(v,) for v in ["1 Ann 30 extra", "2 Bo", "x Cy 5", "1\tAnn\t30",
                                                 "99999999999 A 5", "3  Di 40", "4 Éva -1", ""]], "value string")

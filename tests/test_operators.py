@@ -54,7 +54,7 @@ def test_sessionize_matches_brute_force(spark, rows):
         points.append((client, t))
     points += [points[0]] * 2  # repeated request
     df = spark.createDataFrame(points, "client string, ts timestamp")
-    got = sorted(tuple(r) for r in sessionize(df, "client", "ts", 1800, bucket_seconds=300).collect())
+    got = sorted(tuple(r) for r in sessionize(df, "client", "ts", 1800).collect())
     assert got == brute_sessions(points, 1800)
 
 
@@ -68,7 +68,7 @@ def test_merging_in_two_parts_equals_one_pass(spark, rows, cut_every):
     first = [p for i, p in enumerate(points) if i % (cut_every + 1) == 0]
     second = [p for i, p in enumerate(points) if i % (cut_every + 1) != 0]
     df1 = spark.createDataFrame(first, "client string, ts timestamp")
-    stored = sessionize(df1, "client", "ts", 1800, bucket_seconds=300)
+    stored = sessionize(df1, "client", "ts", 1800)
     pts = spark.createDataFrame([(c, x, x, 1) for c, x in second],
                                 "client string, session_start timestamp, session_end timestamp, requests long")
     merged = merge_sessions(stored.unionByName(pts), "client", 1800, bucket_seconds=300)

@@ -107,6 +107,18 @@ def test_order_counters_follow_batches_and_ignore_redeliveries(spark, scratch):
     assert totals.orderBy(F.col("run").desc()).first()[0] == 15
 
 
+def test_hours_late_orders_count_in_every_report(spark, scratch):
+    data = os.path.join(scratch, "data")
+    runs = [StreamRun(os.path.join(scratch, name)) for name in ("metrics", "minutes")]
+    for number, (offset, late) in enumerate([(0, 0), (1, -9), (2, 3), (1, -9)]):
+        land(spark, data, "order_messages", order_rows(
+            [(offset, T0 + dt.timedelta(hours=late), '{"id":"a","price":%d}' % (offset + 1))]), number)
+        metrics = stream_orders.order_metrics(spark, data, run_dir=runs[0])
+        minutes = stream_orders.stream_order_minute_revenue(spark, data, run_dir=runs[1])
+    assert as_set(metrics) == [("a", 3, 6, 3)]
+    assert sorted((r.orders, r.revenue) for r in minutes.collect()) == [(1, 1), (1, 2), (1, 3)]
+
+
 def test_replayed_batches_leave_outputs_unchanged(spark, scratch):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "w string, n long")
     log = os.path.join(scratch, "log")
