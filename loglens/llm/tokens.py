@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -67,8 +68,8 @@ def encode(path: str, data: np.ndarray, offsets: np.ndarray):
     for piece in distinct.dictionary.to_pylist():
         ids = new.get(piece)
         if ids is None:
-            ids = new[piece] = old.get(piece) or np.array(
-                encoding.encode_ordinary(piece.decode("utf-8", "replace")), np.uint32).tobytes()
+            ids = new[piece] = old.get(piece) or array(
+                "I", encoding.encode_ordinary(piece.decode("utf-8", "replace"))).tobytes()
         tokens.append(ids)
     sizes = np.array([len(t) // 4 for t in tokens], np.int64)
     first = np.cumsum(sizes) - sizes
