@@ -1,71 +1,16 @@
-"""Gap-based sessionisation that does not put a whole client in one task.
+"""Sessions: runs of one client's requests that are at most a given gap apart.
 
-A session is a maximal run of one client's requests in which consecutive
-requests are at most ``gap`` apart. The plain approach, a window over each
-client ordered by time, sends all rows of a client to one task; a crawler
-holding a third of the traffic would then run on a single core. Here the
-rows are cut into (client, time bucket) pieces. Each piece is ordered on its
-own, and the small per-piece summary (one row per client and bucket) carries
-the previous request time and the open session start across bucket edges.
-The result is exactly the per-client answer.
-
-Inputs may be points (one request at ``ts``) or intervals (an existing
-session ``start``..``end`` holding ``requests``), which lets a stream merge
-new requests into sessions found earlier.
+Both functions group by Spark's session window. With
+``spark.sql.sessionWindow.merge.sessions.in.local.partition`` on (see
+``loglens.session``) each task merges its own rows before the shuffle, so a
+crawler holding a third of the traffic sends only its sessions on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 600
-
-
-def assign_sessions(df: DataFrame, client: str, start: str, end: str, gap_seconds: int,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``session_start`` to every row of intervals ``[start, end]`` per client.
-
-    A row opens a new session when its start is more than ``gap_seconds``
-    after the latest end seen before it for the client (exactly ``gap``
-    continues the session). Rows are ordered by (start, end).
-    """
-    s_sec = F.unix_micros(F.col(start))
-    e_sec = F.unix_micros(F.col(end))
-    rows = (df.withColumn("_s", s_sec).withColumn("_e", e_sec)
-            .withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds * 1_000_000))))
-    gap = gap_seconds * 1_000_000
-    in_bucket = Window.partitionBy(client, "_b").orderBy("_s", "_e")
-    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_prev_end", F.max("_e").over(before))
-
-    # One row per (client, bucket): latest end, to hand over to later buckets.
-    buckets = rows.groupBy(client, "_b").agg(F.max("_e").alias("_bucket_end"))
-    per_client = Window.partitionBy(client).orderBy("_b")
-    earlier = per_client.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_carry_end", F.max("_bucket_end").over(earlier))
-
-    rows = rows.join(buckets.select(client, "_b", "_carry_end"), [client, "_b"])
-    prev_end = F.greatest(F.col("_prev_end"), F.col("_carry_end"))
-    opens = prev_end.isNull() | (F.col("_s") - prev_end > F.lit(gap))
-    rows = rows.withColumn("_open", F.when(opens, F.col("_s")))
-
-    # Latest session opening inside the bucket up to this row, and the latest
-    # opening of any earlier bucket for rows that continue an older session.
-    # A range frame includes rows tied on (start, end): repeated requests may
-    # be ordered differently here than when the opening was decided, so all
-    # of them must see the opening any one of them made.
-    rows = rows.withColumn(
-        "_local_open",
-        F.max("_open").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    opened = rows.groupBy(client, "_b").agg(F.max("_open").alias("_bucket_open"))
-    opened = opened.withColumn("_carry_open", F.max("_bucket_open").over(earlier))
-    rows = rows.join(opened.select(client, "_b", "_carry_open"), [client, "_b"])
-    session = F.coalesce(F.col("_local_open"), F.col("_carry_open"))
-    return (rows.withColumn("session_start", F.timestamp_micros(session))
-            .drop("_s", "_e", "_b", "_prev_end", "_carry_end", "_open", "_local_open",
-                  "_carry_open"))
-
 
 def sessionize(requests: DataFrame, client: str, ts: str, gap_seconds: int,
                extra_aggs: list | None = None) -> DataFrame:
@@ -81,11 +26,15 @@ def sessionize(requests: DataFrame, client: str, ts: str, gap_seconds: int,
             .drop("session_window"))
 
 
-def merge_sessions(intervals: DataFrame, client: str, gap_seconds: int,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Merge rows (client, session_start, session_end, requests) whose gaps are small."""
-    renamed = (intervals.withColumnRenamed("session_start", "_start")
-               .withColumnRenamed("session_end", "_end"))
-    marked = assign_sessions(renamed, client, "_start", "_end", gap_seconds, bucket_seconds)
-    return (marked.groupBy(client, "session_start")
-            .agg(F.max("_end").alias("session_end"), F.sum("requests").alias("requests")))
+def merge_sessions(sessions: DataFrame, client: str, gap_seconds: int) -> DataFrame:
+    """Join sessions (client, session_start, session_end, requests) at most ``gap_seconds`` apart.
+
+    Sessions found in parts of the requests, in any order, merge into those
+    of all requests.
+    """
+    lasts = F.unix_micros("session_end") - F.unix_micros("session_start") + F.lit(gap_seconds * 1_000_000 + 1)
+    window = F.session_window("session_start", F.concat(lasts.cast("string"), F.lit(" microseconds")))
+    return (sessions.groupBy(client, window)
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("requests").alias("requests"))
+            .drop("session_window"))

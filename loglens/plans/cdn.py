@@ -212,12 +212,14 @@ def sampled_hourly_traffic(spark: SparkSession, data_dir: str, fraction: float =
                            seed: int = 42) -> DataFrame:
     """Served bytes per hour estimated from a Bernoulli sample of lines.
 
-    Each line is kept independently with probability ``fraction`` (the same
-    seed and input give the same sample); the kept bytes are scaled by
-    1 / fraction. Sampling happens before parsing, so only kept lines pay
-    for the regular expressions.
+    Each line is kept with probability ``fraction``, by a hash of the seed,
+    its file and its row number there, so the same input gives the same
+    sample on any cluster; the kept bytes are scaled by 1 / fraction.
+    Sampling happens before parsing, so only kept lines pay for the regular
+    expressions.
     """
-    kept = _lines(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    kept = _lines(spark, data_dir).where(F.pmod(place, F.lit(1 << 30)) < F.lit(fraction * (1 << 30)))
     v = F.col("value")
     served = (kept.select(L.log_hour(v).alias("hour"), L.served_bytes(v).alias("bytes"))
               .where(F.col("hour").isNotNull() & F.col("bytes").isNotNull()))

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Merge a client's requests into sessions before the shuffle.
+    "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
     # Remove lineage checkpoints once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -43,17 +43,16 @@ def _is_folder(path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming read of one raw table.
 
     The table location may be a single file or a folder of files; a glob on
     the last path character lets the file source accept both, with the data
-    folder as the partition base.
+    folder as the partition base. A backlog is read in micro-batches of at
+    most ``max_files_per_trigger`` files, so a failure repeats only one.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_folder(path):
         # A landing folder may hold files in sub-folders (one per writer).
         return reader.option("recursiveFileLookup", "true").parquet(path)

@@ -198,27 +198,16 @@ def stream_late_cdn_lines(spark: SparkSession, data_dir: str, lateness_seconds:
     """Route lines written too long before their file's hour to a side table.
 
     A line is late when its event time is earlier than its file hour minus
-    ``lateness_seconds``. Late lines go to ``late`` and on-time lines to
-    ``main``; both are written per micro-batch into batch logs with one
-    commit record, so a replayed batch is skipped. Returns the late lines.
+    ``lateness_seconds``. The output is one table in two parts, ``late=true``
+    and ``late=false``; ``routed_lines`` reads either. Returns the late lines.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-late-lines")
-    checked = split_late_lines(cdn_stream(spark, data_dir), lateness_seconds)
-
-    token = run_token()
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        # Both tables of a batch share one commit record, kept with "late".
-        if is_committed(batch.sparkSession, r.output("late"), batch_id):
-            return
-        marked = batch.persist()
-        for name, cond in (("late", F.col("late")), ("main", ~F.col("late"))):
-            (marked.where(cond).drop("late").write.mode("overwrite")
-             .parquet(os.path.join(r.output(name), f"batch_id={batch_id}", f"run={token}")))
-        marked.unpersist()
-        commit(batch.sparkSession, r.output("late"), batch_id, token)
-
-    run(checked.writeStream.foreachBatch(route), r.checkpoint)
-    late = read_batch_log(spark, r.output("late"),
-                          "log_file string, line string, event_time timestamp, lag_seconds bigint")
-    return late.drop("batch_id")
+    land(split_late_lines(cdn_stream(spark, data_dir), lateness_seconds), r.output(), r.checkpoint,
+         partition_by=["late"])
+    return routed_lines(spark, r, late=True)
+
+
+def routed_lines(spark: SparkSession, run_dir: StreamRun, late: bool) -> DataFrame:
+    """The late or the on-time lines that ``stream_late_cdn_lines`` has written."""
+    schema = "log_file string, line string, event_time timestamp, lag_seconds bigint, late boolean"
+    return spark.read.schema(schema).parquet(run_dir.output()).where(F.col("late") == F.lit(late)).drop("late")

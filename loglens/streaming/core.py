@@ -60,6 +60,11 @@ def run_token() -> str:
     return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:8]
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query of a checkpoint; it outlives restarts."""
+    return spark.read.schema("id string").json(os.path.join(checkpoint, "metadata")).first()["id"]
+
+
 def committed_runs(spark: SparkSession, path: str) -> DataFrame:
     """DF[batch_id, run]: the attempt recorded for every committed batch under ``path``."""
     return read_or_empty(spark, os.path.join(path, COMMITS), "run string, batch_id long")
@@ -210,10 +215,10 @@ def land(sdf: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str]
 
 def run_to_batch_log(sdf: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                      transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run a stream whose micro-batch outputs go to a batch log at ``path``."""
     writer = sdf.writeStream.outputMode(output_mode).foreachBatch(batch_log_writer(path, transform))
-    return run(writer, checkpoint, available_now=available_now)
+    return run(writer, checkpoint, available_now=available_now, processing_time=processing_time)
 
 
 def flatten_window(df: DataFrame, start: str = "window_start", end: str | None = None) -> DataFrame:

@@ -2,72 +2,38 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import logs as L
-from loglens.operators.sessions import DEFAULT_BUCKET_SECONDS, merge_sessions
-from loglens.sinks.files import read_or_empty, spread_by_key
+from loglens.operators.sessions import merge_sessions, sessionize
+from loglens.sinks.files import folder_name
 from loglens.sources.tables import stream_table
-from loglens.streaming.core import (
-    StreamRun,
-    commit,
-    committed_runs,
-    is_committed,
-    latest,
-    latest_by_key,
-    only_committed,
-    read_compacted,
-    run,
-    run_to_batch_log,
-    run_token,
-)
+from loglens.streaming.core import StreamRun, land, latest, latest_by_key, read_compacted, run_to_batch_log
+
+# Files that one micro-batch may add to a page's folder.
+FILES_PER_PAGE = 8
 
 
 def access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "access_lines")
 
 
-def page_folder_writer(path: str):
-    """foreachBatch function adding a micro-batch's lines to per-page folders.
-
-    Lines land in ``page_key=<page>/batch_id=<N>/run=<token>`` and the batch
-    is then recorded in the commit log; a replayed batch that is recorded is
-    skipped, and readers keep only recorded attempts, so no line is counted
-    twice and nothing is deleted.
-    """
-    token = run_token()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, path, batch_id):
-            return
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("run", F.lit(token))
-        (spread_by_key(rows, "page_key").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("page_key", "batch_id", "run").parquet(path))
-        commit(spark, path, batch_id, token)
-    return write
-
-
 def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
     """Route lines continuously into one output folder per page.
 
-    Each page folder holds one sub-folder per micro-batch that saw the
-    page; see ``page_folder_writer`` for the exactly-once rule. Returns
-    (page, line) as stored.
+    Spark's file sink lists the files of every finished micro-batch, so a
+    batch that is retried adds no line twice. Up to ``FILES_PER_PAGE`` tasks
+    share the lines of a page. Returns (page, line) as stored.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-by-page")
     v = F.col("value")
     rows = (access_stream(spark, data_dir)
             .select(L.request_page(v).alias("page"), v.alias("line"))
             .where(F.col("page").isNotNull())
-            .withColumn("page_key", F.col("page")))
-    run(rows.writeStream.foreachBatch(page_folder_writer(r.output())), r.checkpoint)
-    stored = read_or_empty(spark, r.output(), "page string, line string, page_key string, batch_id long, run string")
-    return only_committed(stored, r.output()).select("page", "line")
+            .withColumn("page_key", folder_name(F.col("page")))
+            .repartition("page_key", F.pmod(F.xxhash64("line"), F.lit(FILES_PER_PAGE))))
+    return land(rows, r.output(), r.checkpoint, partition_by=["page_key"]).select("page", "line")
 
 
 def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
@@ -87,78 +53,25 @@ def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: Stream
 
 
 SESSION_SCHEMA = "client string, session_start timestamp, session_end timestamp, requests bigint"
-# Requests may arrive this long after the newest request seen so far.
-DEFAULT_LATENESS_SECONDS = 3 * 3600
-
-
-def _latest_version(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
-    """Open sessions of the newest committed batch before ``before`` (empty if none)."""
-    marks = committed_runs(spark, state_dir).where(F.col("batch_id") < before)
-    last = marks.orderBy(F.col("batch_id").desc()).first()
-    if last is None:
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    folder = os.path.join(state_dir, "open", f"batch_id={last['batch_id']}", f"run={last['run']}")
-    return read_or_empty(spark, folder, SESSION_SCHEMA)
-
-
-def session_merger(state_dir: str, gap_seconds: int, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS):
-    """foreachBatch function folding a micro-batch of requests into sessions.
-
-    Sessions live in two tables. ``open/batch_id=N`` holds the sessions that
-    a request could still reach after batch N; it is rebuilt from version
-    N-1 and the batch (sessions of clients in the batch are merged with its
-    requests, late ones included). Sessions that ended more than
-    ``lateness_seconds + gap_seconds`` before the newest request can no
-    longer change and move to ``closed/batch_id=N``, which is only added
-    to. Per-batch work is therefore bounded by the open sessions. Both are
-    written under the invocation's run token and recorded in the commit log
-    (see ``loglens.streaming.core``), so a replayed batch is skipped.
-    """
-    open_dir, closed_dir = os.path.join(state_dir, "open"), os.path.join(state_dir, "closed")
-    token = run_token()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, state_dir, batch_id):
-            return
-        current = _latest_version(spark, state_dir, batch_id)
-        points = batch.select("client", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
-                              F.lit(1).cast("long").alias("requests"))
-        touched = points.select("client").distinct()
-        untouched = current.join(touched, "client", "left_anti")
-        merged = merge_sessions(current.join(touched, "client", "left_semi").unionByName(points),
-                                "client", gap_seconds, bucket_seconds)
-        sessions = untouched.unionByName(merged.select(*untouched.columns)).persist()
-        newest = sessions.agg(F.max("session_end")).first()[0]
-        closes = F.col("session_end") < F.lit(newest) - F.expr(
-            f"INTERVAL {lateness_seconds + gap_seconds} SECONDS") if newest else F.lit(False)
-        attempt = os.path.join(f"batch_id={batch_id}", f"run={token}")
-        sessions.where(closes).write.mode("overwrite").parquet(os.path.join(closed_dir, attempt))
-        sessions.where(~closes).write.mode("overwrite").parquet(os.path.join(open_dir, attempt))
-        sessions.unpersist()
-        commit(spark, state_dir, batch_id, token)
-    return merge
 
 
 def stream_web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                        lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-                        run_dir: StreamRun | None = None) -> DataFrame:
+                        run_dir: StreamRun | None = None, compact_every: int = 100) -> DataFrame:
     """Client sessions (gap > 30 minutes splits) maintained over the access log stream.
 
-    Each micro-batch rebuilds the open sessions of the clients it touches,
-    so late requests join, split or extend the right sessions. Returns all
-    closed sessions plus the newest open ones.
+    Each micro-batch adds the sessions of its own requests to the batch log;
+    reading merges those that touch. No session is ever closed, so a request
+    joins the right one however late it comes.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-sessions")
-    v = F.col("value")
+    v, gap = F.col("value"), gap_minutes * 60
     requests = (access_stream(spark, data_dir)
                 .select(L.first_token(v).alias("client"), L.event_instant(v).alias("ts"))
                 .dropna(subset=["client", "ts"]))
-    state_dir = r.output("sessions")
-    run(requests.writeStream.foreachBatch(session_merger(state_dir, gap_minutes * 60, lateness_seconds)),
-        r.checkpoint)
-    closed = read_or_empty(spark, os.path.join(state_dir, "closed"), f"{SESSION_SCHEMA}, batch_id long, run string")
-    closed = closed.join(committed_runs(spark, state_dir), ["batch_id", "run"], "left_semi")
-    open_now = _latest_version(spark, state_dir, 1 << 62)
-    return closed.drop("batch_id", "run").unionByName(open_now)
+    run_to_batch_log(requests, r.output("sessions"), r.checkpoint, output_mode="append",
+                     transform=lambda batch, _: sessionize(batch, "client", "ts", gap))
+
+    def merged(log: DataFrame) -> DataFrame:
+        return merge_sessions(log, "client", gap)
+
+    return merged(read_compacted(spark, r.output("sessions"), SESSION_SCHEMA, merged, compact_every))

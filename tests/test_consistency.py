@@ -59,5 +59,5 @@ def test_quarantine_and_valid_bodies_cover_the_input(spark, sf001):
     from loglens.session import run_folder
     target = run_folder(spark, "body-check")
     bad = event_body_quarantine(spark, sf001, target=target).count()
-    good = spark.read.parquet(f"{target}/events").count()
+    good = spark.read.parquet(f"{target}/table=events").count()
     assert bad + good == spark.read.parquet(f"{sf001}/event_bodies.parquet").count()

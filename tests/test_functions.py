@@ -142,3 +142,9 @@ def test_body_decoding_and_validation(spark):
     rows = df.select(decode_body(F.col("b")), body_problem(F.col("b"))).collect()
     assert [r[0] for r in rows] == [b.decode("utf-8", "replace") for b in bodies]
     assert [r[1] for r in rows] == ["bad_utf8", None, "bad_utf8", "empty", None, "bad_utf8"]
+
+
+def test_bodies_decode_in_any_charset(spark):
+    df = spark.createDataFrame([(b"a\xff",), (b"",), (None,)], "b binary")
+    assert [r[0] for r in df.select(decode_body(F.col("b"), "US-ASCII")).collect()] == ["a\ufffd", "", None]
+    assert [r[0] for r in df.select(decode_body(F.col("b"), "ISO-8859-1")).collect()] == ["a\xff", "", None]

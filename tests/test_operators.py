@@ -71,7 +71,7 @@ def test_merging_in_two_parts_equals_one_pass(spark, rows, cut_every):
     stored = sessionize(df1, "client", "ts", 1800)
     pts = spark.createDataFrame([(c, x, x, 1) for c, x in second],
                                 "client string, session_start timestamp, session_end timestamp, requests long")
-    merged = merge_sessions(stored.unionByName(pts), "client", 1800, bucket_seconds=300)
+    merged = merge_sessions(stored.unionByName(pts), "client", 1800)
     got = sorted(tuple(r) for r in merged.select("client", "session_start", "session_end", "requests").collect())
     assert got == brute_sessions(points, 1800)
 

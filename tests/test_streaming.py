@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from loglens.streaming import web as stream_web
 from loglens.streaming import words as stream_words
 from loglens.streaming.core import StreamRun, batch_log_writer, read_batch_log
 from loglens.streaming.words import jdbc_batch_writer
-from loglens.sinks.jdbc import derby_url, read_jdbc
+from loglens.sinks.jdbc import derby_url
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -136,16 +137,28 @@ def test_replayed_batches_leave_outputs_unchanged(spark, scratch):
     df.write.parquet(os.path.join(log, "batch_id=2", "run=00000000000000dead"))
     assert read_batch_log(spark, log, "w string, n long").where("batch_id = 2").count() == 0
 
-    url = derby_url(scratch)
-    lines = spark.createDataFrame([("x y", T0), ("x", T0)], "value string, arrived timestamp")
-    tokens = lines.select(F.explode(F.split("value", " ")).alias("word"), "arrived")
-    write = jdbc_batch_writer(url, "COUNTS", "3 seconds")
-    write(tokens, 0)
-    write(tokens, 0)
-    write(tokens, 1)
-    rows = read_jdbc(spark, url, "COUNTS")
-    assert rows.count() == 4
-    assert sorted((r.word, r.n) for r in rows.where("batch_id = 0").collect()) == [("x", 2), ("y", 1)]
+
+def test_database_word_counts_have_one_row_per_interval_and_word(spark, scratch):
+    data, url = os.path.join(scratch, "data"), derby_url(scratch)
+    long_word = "w" * 40_000
+    runs = [StreamRun(os.path.join(scratch, name)) for name in ("first", "second")]
+
+    def counts(run):
+        out = stream_words.stream_word_count_jdbc(spark, data, url=url, run_dir=run)
+        return sorted((r.batch_start, r.word, r.n) for r in out.collect())
+
+    late = T0 - dt.timedelta(hours=5)
+    land(spark, data, "text_lines", text_rows(["x y", "x"], T0), 0)
+    counts(runs[0])
+    land(spark, data, "text_lines", text_rows(["x", long_word], T0), 1)
+    land(spark, data, "text_lines", text_rows(["x"], late), 2)
+    once = [(late, "x", 1), (T0, long_word, 1), (T0, "x", 3), (T0, "y", 1)]
+    assert counts(runs[0]) == once
+    # A batch that is delivered again changes nothing; a new checkpoint adds its data.
+    again = spark.createDataFrame([("x", T0)], "word string, arrived timestamp")
+    jdbc_batch_writer(url, "WORD_COUNTS", "3 seconds", runs[0].checkpoint)(again, 1)
+    assert counts(runs[0]) == once
+    assert counts(runs[1]) == [(start, word, 2 * n) for start, word, n in once]
 
 
 def test_stream_sessions_merge_late_requests(spark, scratch):
@@ -182,7 +195,7 @@ def test_page_streams_resume(spark, scratch, job):
         assert sorted(r.page for r in out.collect()) == ["", "a.jsp", "a.jsp"]
 
 
-def test_stream_sessions_close_old_sessions(spark, scratch):
+def test_stream_sessions_take_requests_of_any_age(spark, scratch):
     data = os.path.join(scratch, "data")
     run = StreamRun(os.path.join(scratch, "run"))
 
@@ -190,17 +203,15 @@ def test_stream_sessions_close_old_sessions(spark, scratch):
         stamp = (T0 + dt.timedelta(minutes=minutes)).strftime("%d/%b/%Y:%H:%M:%S") + " +0000"
         return (f'{client} - - [{stamp}] "GET /a HTTP/1.1" 200 1', "web1/access.log")
 
-    batches = [[access("c1", 0), access("c1", 20)], [access("c2", 300), access("c1", 310)],
-               [access("c1", 330), access("c2", 290)]]
+    batches = [[access("c1", 0), access("c1", 20)], [access("c2", 900), access("c1", 910)],
+               [access("c1", 930), access("c2", 890), access("c1", 45)]]
     for i, rows in enumerate(batches):
         land(spark, data, "access_lines", rows, i)
-        out = stream_web.stream_web_sessions(spark, data, run_dir=run)
+        out = stream_web.stream_web_sessions(spark, data, run_dir=run, compact_every=2)
     got = sorted((r.client, r.session_start, r.session_end, r.requests) for r in out.collect())
     def m(x):
         return T0 + dt.timedelta(minutes=x)
-    assert got == [("c1", m(0), m(20), 2), ("c1", m(310), m(330), 2), ("c2", m(290), m(300), 2)]
-    closed = spark.read.parquet(os.path.join(run.output("sessions"), "closed"))
-    assert closed.count() == 1
+    assert got == [("c1", m(0), m(45), 3), ("c1", m(910), m(930), 2), ("c2", m(890), m(900), 2)]
 
 
 def test_landed_lines_and_word_state_survive_restarts(spark, scratch):
@@ -228,9 +239,11 @@ def test_late_lines_go_to_the_side_table(spark, scratch):
             (line.format(stamp="01/Mar/2026:08:00:00 +0800"), "no-hour.log"),
             ("junk", "edge01/access-2026030110.log")]
     land(spark, data, "cdn_lines", rows, 0)
-    late = stream_cdn.stream_late_cdn_lines(spark, data, run_dir=StreamRun(os.path.join(scratch, "run")))
+    run = StreamRun(os.path.join(scratch, "run"))
+    late = stream_cdn.stream_late_cdn_lines(spark, data, run_dir=run)
     assert sorted((r.lag_seconds, r.event_time) for r in late.collect()) == [
         (3601, dt.datetime(2026, 3, 1, 0, 59, 59)), (5400, dt.datetime(2026, 3, 1, 0, 30))]
+    assert stream_cdn.routed_lines(spark, run, late=False).count() == 3
 
 
 def test_message_records_keep_values_and_render_nulls(spark, scratch):
@@ -286,3 +299,25 @@ def test_running_page_hits_with_compaction(spark, scratch):
         out = stream_web.stream_page_hits_running(spark, data, run_dir=run, compact_every=2)
     assert as_set(out) == [("a", 3), ("b", 2), ("c", 1)]
     assert os.path.isdir(os.path.join(run.output(), "_snapshots"))
+
+
+def test_order_counters_are_current_while_the_stream_runs(spark, scratch):
+    data = os.path.join(scratch, "data")
+    run = StreamRun(os.path.join(scratch, "run"))
+
+    def wait_for(total):
+        for _ in range(120):
+            rows = stream_orders.order_counters(stream_orders.stored_orders(spark, run)).collect()
+            if [r.revenue for r in rows] == [total]:
+                return True
+            time.sleep(0.5)
+        return False
+
+    land(spark, data, "order_messages", [("orders", 0, 1, T0, None, '{"id":"a","price":2}')], 0)
+    query = stream_orders.store_orders(stream_orders.order_stream(spark, data), run, processing_time="1 second")
+    try:
+        assert wait_for(2)
+        land(spark, data, "order_messages", [("orders", 0, 2, T0, None, '{"id":"a","price":5}')], 1)
+        assert wait_for(7)
+    finally:
+        query.stop()
