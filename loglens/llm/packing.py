@@ -87,17 +87,12 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
         return batch, sequence + 1 + max(columns[3])
 
     def fill(batches):
+        encode = tokens.encoder(path)[0].encode_ordinary
         pool, size, sequence = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
-            data, offsets = arrays.text_bytes(batch["text"])
-            ids = batch["id"].to_pylist()
-            for a, b in arrays.slices(offsets):
-                edges = offsets[a:b + 1] - offsets[a]
-                found, before, borders = tokens.encode(path, data[offsets[a]:offsets[b]], edges)
-                cut = before[np.searchsorted(borders, edges)] if len(found) else np.zeros(len(edges), np.int64)
-                for i in range(b - a):
-                    pool.append((ids[a + i], np.append(found[cut[i]:cut[i + 1]], np.uint32(end_id))))
-                    size += len(pool[-1][1])
+            for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
+                pool.append((doc, np.array([*encode(text.as_py() or ""), end_id], np.uint32)))
+                size += len(pool[-1][1])
                 if size >= POOL:
                     out, sequence = write(pool, sequence)
                     yield out
