@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "cdn_edge_traffic": cdn.cdn_edge_traffic,
     "cdn_status_mix": cdn.cdn_status_mix,
     "cdn_referer_sites": cdn.cdn_referer_sites,
+    "cdn_client_bursts": cdn.cdn_client_bursts,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,
@@ -75,6 +76,7 @@ JOBS: dict[str, Job] = {
     "logs_by_page": web.logs_by_page,
     "page_link_rank": web.page_link_rank,
     "access_status_mix": web.access_status_mix,
+    "visitor_retention": web.visitor_retention,
     # text lines
     "word_count": text.word_count,
     "top_words": text.top_words,
@@ -87,10 +89,12 @@ JOBS: dict[str, Job] = {
     "order_totals": orders.order_totals,
     "order_dedup_ingest": orders.order_dedup_ingest,
     "republish_orders_json": orders.republish_orders_json,
+    "order_price_outliers": orders.order_price_outliers,
     # people export
     "people_to_jdbc": people.people_to_jdbc,
     "people_bad_lines": people.people_bad_lines,
     "people_upsert": people.people_upsert,
+    "people_history": people.people_history,
     # event bodies
     "event_body_quarantine": bodies.event_body_quarantine,
     # streams

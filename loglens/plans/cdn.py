@@ -409,3 +409,26 @@ def cdn_referer_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _lines(spark, data_dir).select(site.alias("site"), L.client_ipv4(v).alias("ip")) \
         .where(F.col("site").isNotNull())
     return rows.groupBy("site").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("unique_ips"))
+
+
+def cdn_client_bursts(spark: SparkSession, data_dir: str, span_seconds: int = 60) -> DataFrame:
+    """Per client IP: its requests, and the most that fall into ``span_seconds`` from one of them on.
+
+    Requests are counted per second first. Each hour of a client is looked at
+    apart, with a copy of the seconds that bursts begun before it reach into,
+    so a scraper's traffic is spread over many tasks.
+    """
+    v, second = F.col("value"), F.col("second")
+    length = max(3600, span_seconds)
+    counts = (_lines(spark, data_dir)
+              .select(L.client_ipv4(v).alias("ip"), F.unix_seconds(L.event_instant(v)).alias("second")).dropna()
+              .groupBy("ip", "second").agg(F.count(F.lit(1)).alias("n")))
+    hour = F.floor(second / length)
+    hours = F.when(F.pmod(second, F.lit(length)) < span_seconds, F.array(hour, hour - 1)).otherwise(F.array(hour))
+    ahead = Window.partitionBy("ip", "hour").orderBy("second").rangeBetween(0, span_seconds - 1)
+    bursts = (counts.withColumn("hour", F.explode(hours)).withColumn("burst", F.sum("n").over(ahead))
+              .where(F.col("hour") == hour))
+    peak = F.max(F.struct("burst", (-second).alias("start")))
+    return (bursts.groupBy("ip").agg(F.sum("n").alias("requests"), peak.alias("peak"))
+            .select("ip", "requests", F.col("peak.burst").alias("peak_requests"),
+                    F.timestamp_seconds(-F.col("peak.start")).alias("peak_start")))

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["cdn_lines", "cdn_records", "access_lines", "text_lines", "order_messages",
+TABLES = ["cdn_lines", "cdn_records", "access_lines", "text_lines", "order_messages", "sale_messages",
           "people_lines", "event_bodies"]
 
 
