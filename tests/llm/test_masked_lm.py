@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
+
+from loglens.llm import masked_lm
 from loglens.llm.masked_lm import score, train
 
 
@@ -27,6 +31,20 @@ def test_ordered_texts_beat_shuffled_ones(spark):
     assert all((found[i].n_words, found[i].log_likelihood, found[i].per_word) == (0, 0, None) for i in (1000, 1001))
 
 
+@pytest.mark.parametrize("held", [1 << 16, 500])
+def test_every_word_has_its_own_probability(spark, monkeypatch, held):
+    monkeypatch.setattr(masked_lm, "HELD", held)
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [rng.choices(words, [1 / (i + 5) for i in range(3000)], k=100) for _ in range(400)]
+    model = train(spark.createDataFrame([(" ".join(t),) for t in texts], "text string"))
+    seen = sorted({w for t in texts for w in t})
+    assert len(seen) > 4 * masked_lm.CLASSES
+    alone = spark.createDataFrame([(int(w[1:]), w) for w in seen] + [(9999, "unseen")], "doc_id long, text string")
+    found = {r.id: r.log_likelihood for r in score(alone, model).collect()}
+    assert 0.9 < sum(math.exp(found[int(w[1:])]) for w in seen) <= 1.0001
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score(docs, train(docs)).count() == 0
