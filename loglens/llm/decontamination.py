@@ -22,7 +22,8 @@ from loglens.llm import arrays
 RADIUS = 15
 #: Benchmark items sent to the tasks at once; more take several passes.
 ITEMS = 20_000
-LONGEST = 200
+#: Longer items are looked up by sections of so many words, one every SECTION_STEP words.
+LONGEST, SECTION_STEP = 200, 50
 
 
 def window_sizes() -> list[int]:
@@ -74,13 +75,16 @@ class ItemIndex:
         for size in np.unique(group[self.lengths > 0]):
             items = np.flatnonzero((group == size) & (self.lengths > 0))
             span = max(1, size - 1)  # pairs inside the window
-            prints = np.array([fingerprints(_pairs(words[first[i]:first[i] + size])[:span], span, 1)[0]
-                               for i in items])
+            last = self.lengths[items] - size if size == LONGEST else np.zeros(len(items), np.int64)
+            places = [np.append(np.arange(0, n, SECTION_STEP), n) for n in last]
+            items, places = np.repeat(items, [len(p) for p in places]), np.concatenate(places)
+            prints = np.array([fingerprints(_pairs(words[a:a + size])[:span], span, 1)[0]
+                               for a in first[items] + places])
             tables = np.zeros((4, 65536), bool)
             for k in range(4):
                 block = (prints >> np.uint64(16 * k)).astype(np.uint16)
                 tables[k, (block[:, None] ^ near).ravel()] = True
-            self.groups.append((int(size), span, items, prints, tables))
+            self.groups.append((int(size), span, items, places, prints, tables))
 
     def weight(self, grams: np.ndarray) -> np.ndarray:
         if not len(self.known):
@@ -107,11 +111,11 @@ class ItemIndex:
 
     def search(self, words: np.ndarray, first: np.ndarray, least: float):
         """(document, item, similarity, first word) of the best match of each document and item."""
-        found = {}
+        found, tried = {}, set()
         if not len(words):
             return found
         sums = _sums(np.unpackbits(_pairs(words).view(np.uint8).reshape(-1, 8), axis=1))
-        for size, span, items, prints, tables in self.groups:
+        for size, span, items, places, prints, tables in self.groups:
             step = max(1, size // 8)
             if len(words) < size:
                 continue
@@ -127,8 +131,12 @@ class ItemIndex:
                         key = (doc, int(items[k]))
                         if found.get(key, (0, 0))[0] >= 0.999 or doc >= len(first) - 1:
                             continue
+                        start = int(w * step - first[doc] - places[k])  # where the whole item would begin
+                        if (key, start) in tried:
+                            continue
+                        tried.add((key, start))
                         inside = words[first[doc]:first[doc + 1]]
-                        best = self.similarity(inside, int(w * step - first[doc]), key[1], step)
+                        best = self.similarity(inside, start, key[1], step)
                         if best[0] >= least and best > found.get(key, (0, 0)):
                             found[key] = best
         return found

@@ -35,6 +35,20 @@ def test_planted_items_are_found_and_others_left_alone(spark, monkeypatch):
     assert {(r.row.doc_id, m.item_id) for r in found for m in r.matches} == expected
 
 
+def test_long_items_with_another_or_no_opening(spark):
+    rng = random.Random(8)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    items = [(i, rng.choices(vocabulary, k=1000)) for i in range(12)]
+    rows = []
+    for i, words in items:
+        opening = rng.choices(vocabulary, k=110 if i % 2 else 0)
+        around = [rng.choices(vocabulary, k=rng.choice([0, 70, 300])) for _ in range(2)]
+        rows.append((i, " ".join(around[0] + opening + words[110:] + around[1])))
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(words)) for i, words in items], "item_id long, text string")).collect()
+    assert all([m.item_id for m in r.matches] == [r.row.doc_id] for r in found)
+
+
 def test_near_fingerprints_share_a_block():
     rng = np.random.default_rng(2)
     pairs = rng.integers(0, 2**63, 40, dtype=np.uint64)
