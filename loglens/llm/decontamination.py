@@ -78,8 +78,8 @@ class ItemIndex:
             last = self.lengths[items] - size if size == LONGEST else np.zeros(len(items), np.int64)
             places = [np.append(np.arange(0, n, SECTION_STEP), n) for n in last]
             items, places = np.repeat(items, [len(p) for p in places]), np.concatenate(places)
-            prints = np.array([fingerprints(_pairs(words[a:a + size])[:span], span, 1)[0]
-                               for a in first[items] + places])
+            prints = words[first[items]] if size == 1 else np.array(
+                [fingerprints(_pairs(words[a:a + size])[:span], span, 1)[0] for a in first[items] + places])
             tables = np.zeros((4, 65536), bool)
             for k in range(4):
                 block = (prints >> np.uint64(16 * k)).astype(np.uint16)
@@ -96,12 +96,13 @@ class ItemIndex:
         """The best weighted overlap of item-sized windows that start within ``slack`` words, and its start."""
         length, own = int(self.lengths[item]), self.sets[item]
         low, high = max(0, start - slack), min(len(words), start + slack + length)
-        grams, _ = arrays.shingles(words[low:high], np.array([0, high - low]), self.width)
+        width = min(self.width, length)  # a shorter item is a single shingle
+        grams, _ = arrays.shingles(words[low:high], np.array([0, high - low]), width)
         weights, shared = self.weight(grams), arrays.member(grams, own)
         if not shared.any():
             return 0.0, low
         total, best = self.weight(own).sum(), (0.0, low)
-        count = max(1, length - self.width + 1)
+        count = length - width + 1
         for a in range(max(1, len(grams) - count + 1)):
             part = slice(a, a + count)
             _, once = np.unique(grams[part], return_index=True)
@@ -119,7 +120,7 @@ class ItemIndex:
             step = max(1, size // 8)
             if len(words) < size:
                 continue
-            windows = _from_sums(sums, span, step)
+            windows = words if size == 1 else _from_sums(sums, span, step)  # a single word has no pair
             blocks = windows.view(np.uint16).reshape(-1, 4)
             near = np.flatnonzero(tables[0][blocks[:, 0]] | tables[1][blocks[:, 1]]
                                   | tables[2][blocks[:, 2]] | tables[3][blocks[:, 3]])

@@ -49,6 +49,14 @@ def test_long_items_with_another_or_no_opening(spark):
     assert all([m.item_id for m in r.matches] == [r.row.doc_id] for r in found)
 
 
+def test_items_shorter_than_a_shingle(spark):
+    text = "some words stand before one two three four and others after"
+    items = ["before", "before one", "One two three", "one two three four", "one three", "absent", "four others"]
+    found = benchmark_matches(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame(
+        list(enumerate(items)), "item_id long, text string")).first()
+    assert {m.item_id: m.first_word for m in found.matches} == {0: 3, 1: 3, 2: 4, 3: 4}
+
+
 def test_near_fingerprints_share_a_block():
     rng = np.random.default_rng(2)
     pairs = rng.integers(0, 2**63, 40, dtype=np.uint64)
