@@ -21,6 +21,10 @@ TABLES = 5
 CELLS = 3
 #: Lattice unit: vectors of cosine 0.98 lie about a third of it apart in a projection of 64 dimensions.
 UNIT = 1.6
+#: Cells with more vectors are dealt to blocks of about this size; a task compares two blocks.
+CELL_BLOCK = 4000
+#: So many large cells are sent to every task.
+FEW_CELLS = 100_000
 
 
 def nearest_points(x: np.ndarray, count: int = CELLS) -> np.ndarray:
@@ -65,6 +69,24 @@ def cells(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.concatenate(out, 1)
 
 
+def _forest(group: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Positions of pairs (p, q) that join all groups which any pair joins, without a ring; updates ``group``."""
+    chosen, left = [np.zeros(0, np.int64)], np.arange(len(p))
+    while True:
+        a, b = group[p[left]], group[q[left]]
+        apart = a != b
+        if not apart.any():
+            return np.concatenate(chosen)
+        left, a, b = left[apart], a[apart], b[apart]
+        high, one = np.unique(np.maximum(a, b), return_index=True)
+        chosen.append(left[one])
+        parent = np.arange(len(group))
+        parent[high] = np.minimum(a, b)[one]
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        group[:] = parent[group]
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", least: float = 0.98) -> DataFrame:
     """(id, n_links, component) of every vector.
@@ -86,7 +108,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     distinct = (rows.where("node is not null").groupBy("node", "label", "v").agg(F.count("*").alias("copies")))
     buckets = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def spread(batches):
+    def placed(batches):
         for batch in batches:
             lengths = np.asarray(pc.list_value_length(batch["v"]))
             for size in np.unique(lengths):  # vectors of unequal length never meet
@@ -94,49 +116,74 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 x = np.asarray(part["v"].flatten()).reshape(-1, size)
                 x = x / np.abs(x).max(1, keepdims=True)
                 x = x / np.sqrt((x * x).sum(1, keepdims=True))
-                found = cells(x, np.asarray(part["label"]) + size)
-                order = np.repeat(np.arange(len(x)), found.shape[1])
-                binary = arrays.packed(list(x)), arrays.packed(list(found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((found.ravel() % np.uint64(buckets)).astype(np.int32)),
-                     pa.array(found.ravel().view(np.int64)), part["node"].take(pa.array(order)),
-                     part["copies"].take(pa.array(order)), binary[0].take(pa.array(order)),
-                     binary[1].take(pa.array(order))], ["bucket", "cell", "node", "copies", "x", "cells"])
+                yield part, x, cells(x, np.asarray(part["label"]) + size)
+
+    def count(batches):
+        for _, _, found in placed(batches):
+            cell, many = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(many)], ["cell", "many"])
+
+    def spread(batches):
+        for part, x, found in placed(batches):
+            order = np.repeat(np.arange(len(x)), found.shape[1])
+            binary = arrays.packed(list(x)), arrays.packed(list(found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((found.ravel() % np.uint64(buckets)).astype(np.int64)),
+                 pa.array(found.ravel().view(np.int64)), part["node"].take(pa.array(order)),
+                 part["copies"].take(pa.array(order)), binary[0].take(pa.array(order)),
+                 binary[1].take(pa.array(order))], ["bucket", "cell", "node", "copies", "x", "cells"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cell", "ascending"), ("node", "ascending")])
         cell, node, copies = (np.asarray(table[c]) for c in ("cell", "node", "copies"))
         edges = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
         vectors, every = table["x"].combine_chunks(), table["cells"].combine_chunks()
-        total, links = np.zeros(len(cell), np.int64), []
+        total, links, home = np.zeros(len(cell), np.int64), [], np.asarray(table["home"])
+        across = table["low"][0].as_py() != table["high"][0].as_py() if len(cell) else False
         for a, b in zip(edges, edges[1:]):
             if b - a < 2:
                 continue
             x = np.frombuffer(b"".join(vectors[a:b].to_pylist())).reshape(b - a, -1)
             own = np.frombuffer(b"".join(every[a:b].to_pylist()), np.uint64).reshape(b - a, -1)
-            for low in range(0, b - a, 500):
-                i, j = np.nonzero(x[low:low + 500] @ x.T >= least)
-                i += low
-                i, j = i[i < j], j[i < j]
+            group = np.arange(b - a)
+            # Two blocks are compared with each other, a single one with itself.
+            ours = home[a:b] == home[a:b].min() if across else np.ones(b - a, bool)
+            mine, others = np.flatnonzero(ours), np.flatnonzero(~ours if across else ours)
+            theirs = x[others].T
+            for low in range(0, len(mine), 500):
+                i, j = np.nonzero(x[mine[low:low + 500]] @ theirs >= least)
+                i, j = mine[i + low], others[j]
+                if not across:
+                    i, j = i[i < j], j[i < j]
                 for k in range(0, len(i), 20000):  # a pair counts in the smallest of its common cells
                     p, q = i[k:k + 20000], j[k:k + 20000]
+                    one = _forest(group, p, q)
+                    links.append(np.stack([node[a + p[one]], node[a + q[one]]], 1))
                     both = (own[p][:, :, None] == own[q][:, None, :]).any(2)
                     once = np.where(both, own[p], np.uint64(2**64 - 1)).min(1) == cell[a:a + 1].view(np.uint64)
                     p, q = p[once], q[once]
                     np.add.at(total, a + p, copies[a + q])
                     np.add.at(total, a + q, copies[a + p])
-                    links.append(np.stack([node[a + p], node[a + q]], 1)[np.unique(q, return_index=True)[1]])
-                    links.append(np.stack([node[a + p], node[a + q]], 1)[np.unique(p, return_index=True)[1]])
         some = np.flatnonzero(total)
         links = np.concatenate([np.zeros((0, 2), np.int64), *links])
         return pa.table({"a": np.concatenate([node[some], links[:, 0]]),
                          "b": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(links[:, 1])]),
                          "n": np.concatenate([total[some], np.zeros(len(links), np.int64)])})
 
-    found = (distinct.mapInArrow(spread, "bucket int, cell long, node long, copies long, x binary, cells binary")
-             .groupBy("bucket").applyInArrow(compare, "a long, b long, n long"))
     checkpoint_root(vectors.sparkSession)
-    found = found.checkpoint()
+    large = (distinct.mapInArrow(count, "cell long, many long").groupBy("cell").agg(F.sum("many").alias("many"))
+             .where(F.col("many") > CELL_BLOCK)
+             .select("cell", F.ceil(F.col("many") / CELL_BLOCK).alias("blocks")).checkpoint())
+    if large.count() <= FEW_CELLS:
+        large = F.broadcast(large)
+    home, other = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))), F.col("other")
+    found = (distinct.mapInArrow(spread, "bucket long, cell long, node long, copies long, x binary, cells binary")
+             .join(large, "cell", "left")
+             .select(F.when(F.col("blocks").isNull(), F.col("bucket")).otherwise(F.col("cell")).alias("part"),
+                     "cell", "node", "copies", "x", "cells", home.alias("home"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)).alias("other"))
+             .withColumns({"low": F.least("home", other), "high": F.greatest("home", other)})
+             .groupBy("part", "low", "high").applyInArrow(compare, "a long, b long, n long").checkpoint())
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     joined = components(found.where("b is not null").select("a", "b"))
     rows = (rows.select("id", "node").join(distinct.select("node", "copies"), "node", "left")

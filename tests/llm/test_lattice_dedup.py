@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 
+from loglens.llm import lattice_dedup
 from loglens.llm.lattice_dedup import nearest_points, similar_vectors
 
 
@@ -20,7 +22,20 @@ def test_nearest_point_is_the_nearest_of_the_lattice():
     assert np.allclose(((x - found) ** 2).sum(1), best)
 
 
-def test_links_like_brute_force(spark):
+def test_links_of_a_large_group_form_a_forest():
+    rng = np.random.default_rng(5)
+    p, q = np.nonzero(np.triu(np.ones((300, 300), bool), 1))
+    p, q = np.append(p, [301, 302, 301]), np.append(q, [302, 303, 303])
+    order = rng.permutation(len(p))
+    group = np.arange(305)
+    found = [len(lattice_dedup._forest(group, p[part], q[part])) for part in np.array_split(order, 7)]
+    assert sum(found) == 299 + 2
+    assert group.tolist() == [0] * 300 + [300, 301, 301, 301, 304]
+
+
+@pytest.mark.parametrize("block", [4000, 5])
+def test_links_like_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(lattice_dedup, "CELL_BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 64))
     vectors = [c + rng.normal(size=64) * rng.choice([0.03, 0.1, 0.14]) for c in centres for _ in range(12)]
