@@ -37,6 +37,13 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "footer", "comment", "comments", "disqus", "reply", "replies", "respond", "share", "sharing", "social",
                 "related", "recommended", "newsletter", "subscribe", "subscription", "signup", "login", "search",
                 "widget", "toolbar", "pagination", "pager", "contentinfo", "complementary", "hidden"}
+# Other words of a name that make it tell of the page's layout or state, as in "has-sidebar".
+_STATE_WORDS = {"has", "no", "not", "with", "without", "free", "open", "closed", "enabled", "disabled"}
+# Readers' words are never the article, however long.
+_READER_WORDS = {"comment", "comments", "disqus", "reply", "replies", "respond"}
+# Words in the class of a container that opens an article whose text is in the next one.
+_OPENING_WORDS = {"headline", "heading", "title", "subtitle", "lead", "lede", "intro", "standfirst", "dek", "summary",
+                  "excerpt"}
 _BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "figcaption",
            "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre",
            "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "caption", "hgroup"}
@@ -48,24 +55,33 @@ _SPACE = re.compile(r"\s+")
 
 
 @lru_cache(maxsize=4096)
-def _names(attributes: str) -> tuple[str, bool]:
-    """The classes of a tag without numbers, and whether its names mark it as no part of the article."""
+def _names(attributes: str) -> tuple[str, bool, bool]:
+    """The classes of a tag without numbers, whether its names mark it as no part of the article, and as readers'."""
     found = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
     classes = html.unescape(found.get("class", ""))
-    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(
-        [classes, found.get("id", ""), found.get("role", "")])).lower())
+    words = set()
+    for name in [*classes.split(), found.get("id", ""), found.get("role", "")]:
+        parts = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
+        if _STATE_WORDS.isdisjoint(parts):
+            words.update(parts)
     general = ".".join(sorted(re.sub(r"\d+", "", c.lower()) for c in classes.split()))
     style = found.get("style", "").replace(" ", "").lower()
     aside = bool(_ASIDE_WORDS.intersection(words)) or "display:none" in style or found.get("aria-hidden") == "true"
-    return general, aside or re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub(" ", attributes)) is not None
+    aside = aside or re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub(" ", attributes)) is not None
+    return general, aside, not _READER_WORDS.isdisjoint(words)
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
+def blocks(page: str, spared: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
     """The text blocks outside menus, notices and the like: (path, text) in page order.
 
-    A path lists the open containers from the outside, with their classes.
+    A path lists the open containers from the outside, with their classes, and
+    ends in h1 for a headline. A form or an element that only its names mark is
+    kept when its paragraphs hold most of the page's text; ``spared`` has the
+    places of those.
     """
     out, parts, stack, at, skipped = [], [], [], 0, 0  # stack: (tag, step of the path, is aside)
+    # Text so far, in elements left out only that of paragraphs; elements that may be kept: (depth, text before, place), and how much they hold.
+    told, paragraph, firm, doubtful, held = 0, False, None, [], []
 
     def end_block():
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -74,7 +90,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
             out.append(("/".join(s for _, s, _ in stack if s), text))
 
     def close(depth):
-        nonlocal skipped
+        nonlocal skipped, firm
+        while doubtful and doubtful[-1][0] >= depth:
+            _, before, place = doubtful.pop()
+            held.append((told - before, place))
+        if firm is not None and firm >= depth:
+            firm = None
         if any(tag in _BLOCKS for tag, _, _ in stack[depth:]):
             end_block()
         skipped -= sum(aside for _, _, aside in stack[depth:])
@@ -84,12 +105,16 @@ def blocks(page: str) -> list[tuple[str, str]]:
         found = _MARKUP.search(page, at)
         if not skipped:
             parts.append(page[at:found.start() if found else len(page)])
+        if firm is None and (paragraph or not skipped):
+            told += len(page[at:found.start() if found else len(page)].strip())
         if not found:
             break
         at = found.end()
         if found[2] is None:
             continue
         tag = found[2].lower()
+        if tag in _BLOCKS:
+            paragraph = tag == "p" and not found[1]
         if found[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
@@ -108,16 +133,24 @@ def blocks(page: str) -> list[tuple[str, str]]:
             end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>|\Z", re.I).search(page, at)
             at = end.end()
             continue
-        classes, aside = _names(found[3])
+        classes, aside, readers = _names(found[3])
         inside = any(t in ("article", "main") for t, _, _ in stack)
-        aside = tag in _ASIDE or aside and tag not in ("html", "body", "article", "main") \
-            or tag == "header" and not inside
+        named = (aside or tag == "form") and tag not in ("html", "body", "article", "main")
+        fixed = tag in _ASIDE and tag != "form" or tag == "header" and not inside or named and readers
+        aside = fixed or named and found.start() not in spared
+        if fixed and firm is None:
+            firm = len(stack)
+        elif aside and not fixed:
+            doubtful.append((len(stack), told, found.start()))
         if aside and not skipped:
             end_block()
         skipped += aside
-        stack.append((tag, f"{tag}.{classes}" if tag in _CONTAINERS and not aside else "", aside))
+        step = f"{tag}.{classes}" if tag in _CONTAINERS else tag if tag == "h1" else ""
+        stack.append((tag, "" if aside else step, aside))
     end_block()
-    return out
+    close(0)
+    most = {place for size, place in held if 2 * size > told}
+    return blocks(page, spared | most) if most else out
 
 
 def container_scores(found: list[tuple[str, str]]) -> dict[str, float]:
@@ -125,7 +158,7 @@ def container_scores(found: list[tuple[str, str]]) -> dict[str, float]:
     scores: dict[str, float] = {}
     for path, text in found:
         weight = float(len(text)) + 20 * text.count(",")
-        steps = path.split("/") if path else []
+        steps = [s for s in path.split("/") if s and s != "h1"]
         for up in range(len(steps)):
             here = "/".join(steps[:len(steps) - up])
             kind = steps[len(steps) - up - 1].split(".")[0]
@@ -178,14 +211,26 @@ def main_text(docs: DataFrame, url_col: str = "url", html_col: str = "html") ->
     return joined.mapInArrow(read, f"row {rows.schema['row'].dataType.simpleString()}, text string")
 
 
+def _inside(found: list[tuple[str, str]], path: str) -> list[str]:
+    """The texts in the container at ``path``, after the headline and lead in containers before it."""
+    inside = [at == path or at.startswith(path + "/") for at, _ in found]
+    outer = path[:path.rfind("/") + 1]
+    if True in inside and path[len(outer):].split(".")[0] not in ("article", "main"):
+        for i in range(inside.index(True)):
+            steps = found[i][0][len(outer):].split("/")
+            inside[i] = found[i][0].startswith(outer) and (
+                steps[-1] == "h1" or not _OPENING_WORDS.isdisjoint(re.findall(r"[a-z]+", steps[0])))
+    return [text for (_, text), keep in zip(found, inside) if keep]
+
+
 def extract(page: str, path: str | None) -> str:
     """The text of a page inside the container at ``path``, or in its own best one."""
     found = blocks(page)
-    chosen = [text for at, text in found if path and (at == path or at.startswith(path + "/"))]
+    chosen = _inside(found, path) if path else []
     if not chosen:
         scores = container_scores(found)
         best = max(scores, key=lambda p: (scores[p], p)) if scores else ""
-        chosen = [text for at, text in found if not best or at == best or at.startswith(best + "/")]
+        chosen = _inside(found, best) if best else [text for _, text in found]
     return "\n\n".join(chosen)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from loglens.llm.html_text import blocks, main_text
+import pytest
+
+from loglens.llm.html_text import blocks, extract, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{{}}</style><script>var a="</p><p>no";</script></head>
 <body class="page ad-free"><header><h2>Site</h2></header><nav><ul><li>Home<li>News</ul></nav><!-- <p>no</p> -->
@@ -27,6 +29,28 @@ def test_article_without_the_rest(spark):
     assert texts[23].startswith("Title 7\n\nOne <b> bold")
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-sidebar", "div id=sidebarRight",
+                                     "div class='nav-left'", "form id=page"])
+def test_wrappers_named_after_a_part_keep_their_article(wrapper):
+    page = (f"<body><{wrapper}><article><h1>Title</h1><p>A first long paragraph.</p><p>And a second one.</p></article>"
+            "<div class=sidebar><p>Aside</p></div><div id=comments><p>" + "A reader's words. " * 20 +
+            f"</p></div></{wrapper.split()[0]}></body>")
+    assert extract(page, None) == "Title\n\nA first long paragraph.\n\nAnd a second one."
+
+
+def test_a_notice_stays_out_of_text_without_paragraphs():
+    page = "<div class=notice><p>We use cookies.</p></div><div>A text of its own<br>on several lines.</div>"
+    assert extract(page, None) == "A text of its own on several lines."
+
+
+def test_headline_and_lead_before_the_text():
+    text = "<p>" + "Many words, one after another. " * 9 + "</p>"
+    page = (f"<body><div class=top><p>Site</p></div><div class=post><div class=head><h1>Title</h1></div>"
+            f"<div class=lead><p>Lead</p></div><div class=text>{text}{text}</div><div class=more><p>More</p></div></div>")
+    assert extract(page, None).split("\n\n")[:2] == ["Title", "Lead"]
+    assert "Site" not in extract(page, None) and "More" not in extract(page, None)
+
+
 def test_unclosed_and_odd_markup():
     assert [t for _, t in blocks("<p>a<p>b < c</p><p title='x>y'>d</p></div><td>e<td>f")] == ["a", "b < c", "d", "e", "f"]
     assert blocks("<script>never closed") == [] and blocks("<p") == []
