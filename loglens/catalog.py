@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "cdn_status_mix": cdn.cdn_status_mix,
     "cdn_referer_sites": cdn.cdn_referer_sites,
     "cdn_client_bursts": cdn.cdn_client_bursts,
+    "related_videos": cdn.related_videos,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,
@@ -77,6 +78,8 @@ JOBS: dict[str, Job] = {
     "page_link_rank": web.page_link_rank,
     "access_status_mix": web.access_status_mix,
     "visitor_retention": web.visitor_retention,
+    "page_transitions": web.page_transitions,
+    "page_to_video": web.page_to_video,
     # text lines
     "word_count": text.word_count,
     "top_words": text.top_words,

@@ -30,6 +30,7 @@ from loglens.operators.ranking import (
     top_k,
     top_k_per_group,
 )
+from loglens.operators.similarity import related_sets
 from loglens.session import run_folder
 from loglens.sinks.files import read_partitioned, spread_by_key
 from loglens.sources.tables import read_table
@@ -432,3 +433,11 @@ def cdn_client_bursts(spark: SparkSession, data_dir: str, span_seconds: int = 60
     return (bursts.groupBy("ip").agg(F.sum("n").alias("requests"), peak.alias("peak"))
             .select("ip", "requests", F.col("peak.burst").alias("peak_requests"),
                     F.timestamp_seconds(-F.col("peak.start")).alias("peak_start")))
+
+
+def related_videos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every video, the k videos whose viewers (distinct client IPs) overlap most with its own, as suggestions."""
+    v = F.col("value")
+    views = _lines(spark, data_dir).where(L.has_video(v)).select(L.video_file(v).alias("video"), L.client_ipv4(v).alias("ip"))
+    return related_sets(views, "video", "ip", k).select(
+        "video", F.col("related").alias("related_video"), F.col("shared").alias("shared_viewers"), "similarity", "rank")
