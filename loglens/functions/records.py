@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Epoch seconds: decimal digits, optionally a fraction that is dropped.
-EPOCH_SECONDS = r"^([0-9]+)(?:\.[0-9]+)?$"
+EPOCH_SECONDS = r"^([0-9]+)(?:\.[0-9]+)?\z"
 # A whole number as text: optional sign, then decimal digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A 32-bit person field: optional '-', then decimal digits only.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 WHITE_SPACE = " \t\n\x0b\f\r"

@@ -66,7 +66,7 @@ def csv_epoch_hours(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Data
 def _digits(c: Column) -> Column:
     """Trimmed value as a long when it is decimal digits only."""
     text = R.strip(c)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
 
 
 def csv_hourly_traffic(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -106,8 +106,8 @@ def bad_row_reason() -> Column:
     return (F.when(F.coalesce(t["_c0"] == F.lit("req_id"), F.lit(False)), F.lit("header"))
             .when(t["_c1"].isNull() | t["_c1"].isin("", "-"), F.lit("no_ip"))
             .when(~F.coalesce(t["_c4"].rlike(R.EPOCH_SECONDS), F.lit(False)), F.lit("bad_time"))
-            .when(~F.coalesce(t["_c7"].rlike(r"^[0-9]{3}$"), F.lit(False)), F.lit("bad_status"))
-            .when(~F.coalesce(t["_c8"].rlike(r"^[0-9]+$")
+            .when(~F.coalesce(t["_c7"].rlike(r"^[0-9]{3}\z"), F.lit(False)), F.lit("bad_status"))
+            .when(~F.coalesce(t["_c8"].rlike(r"^[0-9]+\z")
                               | ((t["_c8"] == F.lit("-")) & (t["_c7"] == F.lit("304"))), F.lit(False)),
                   F.lit("bad_bytes")))
 

@@ -25,6 +25,7 @@ from loglens.functions import (
 )
 from loglens.functions.records import lenient_int
 from loglens.plans.people import parse_people
+from loglens.plans.web import parse_access_lines
 
 
 def one_column(spark, values, fn, ddl="v string"):
@@ -123,6 +124,27 @@ def test_order_parsing_is_strict(spark):
     assert got == [(None, None)] * 3 + [(None, 5), (None, 5), ("1.50", None), ("8", 5), (None, None)]
 
 
+def test_order_id_is_the_objects_own(spark):
+    long_note = "x1{" * 20_000
+    values = ['{"x":{"id":7.0},"id":7,"price":2}', '{"x":[{"id":8}],"price":2}', '{"x":{"id":1},"id":7.50,"price":2}',
+              '{"note":"{\\"id\\": 9}","id":7.0,"price":2}', '{"x":[1,[2]],"id":"7.0","price":2}', '{"x":[-1e3],"id":-2,"price":2}',
+              f'{{"note":"{long_note}","id":1.0,"price":2}}']
+    got = [tuple(r) for r in one_column(spark, values, parse_order)]
+    assert got == [("7", 2), (None, 2), ("7.50", 2), ("7.0", 2), ("7.0", 2), ("-2", 2), ("1.0", 2)]
+
+
+def test_integers_end_with_the_text(spark):
+    df = spark.createDataFrame([("1 Bob 45\r",), ("1\n Bob 45",), ("1 Bob 45",)], "value string")
+    assert [tuple(r) for r in parse_people(df).collect()] == [(1, "Bob", None), (None, "Bob", 45), (1, "Bob", 45)]
+
+
+def test_access_lines_may_hold_any_character(spark):
+    line = '10.0.0.1 - - [01/Mar/2026:10:00:00 +0800] "GET /a\0b HTTP/1.1" 200 5 "-" "agent\0"'
+    rows = parse_access_lines(spark.createDataFrame([(line, "f"), ("junk\0", "f")], "value string, log_file string")).collect()
+    assert [(r.parsed, r.path, r.bytes, r.referer, r.agent) for r in rows] == [
+        (True, "/a\0b", 5, None, "agent\0"), (False, None, None, None, None)]
+
+
 def test_white_space_is_more_than_spaces(spark):
     assert [r for r in one_column(spark, ["\t7\n", " 7 ", "7\x0b", "7 7"], lenient_int)] == [7, 7, 7, None]
 
