@@ -120,6 +120,7 @@ JOBS: dict[str, Job] = {
     "stream_page_hits_running": stream_web.stream_page_hits_running,
     "stream_web_sessions": stream_web.stream_web_sessions,
     "order_metrics": stream_orders.order_metrics,
+    "order_counter_updates": stream_orders.order_counter_updates,
     "stream_order_minute_revenue": stream_orders.stream_order_minute_revenue,
     "replay_batches": stream_orders.replay_batches,
     "message_stream_records": stream_orders.message_stream_records,

@@ -1,44 +1,34 @@
 """Live reports over the raw CDN log read as a stream of landing files.
 
-Event time is the bracketed time stamp read at its own offset. Windows
-are epoch-aligned. Window counts and per-hour distinct-IP sketches are
-added per micro-batch and merged when read, so they keep no streaming state
-and never drop late lines.
+Event time is the bracketed time stamp read at its own offset. Windows are
+epoch-aligned and never close, so late lines count in their own one. Each job
+takes any stream with the table's columns as ``lines`` and, with ``every``,
+goes on at that interval; calling it again then reads the result so far.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import logs as L
 from loglens.operators.ranking import top_k_per_group
 from loglens.sources.tables import stream_table
-from loglens.streaming.core import (
-    StreamRun,
-    commit,
-    flatten_window,
-    is_committed,
-    land,
-    distinct_rows,
-    latest,
-    latest_by_key,
-    read_batch_log,
-    read_compacted,
-    run,
-    run_to_batch_log,
-    run_token,
-    sum_by_key,
-    summed,
-)
+from loglens.streaming.core import StreamRun, flatten_window, keep_totals, land, slice_counts, sliding_sums
+
 
 def cdn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "cdn_lines")
 
 
-def cdn_incremental_ingest(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
+def _fields(spark: SparkSession, data_dir: str, lines: DataFrame | None, **fields) -> DataFrame:
+    """The named fields of each line that has all of them."""
+    lines = cdn_stream(spark, data_dir) if lines is None else lines
+    return lines.select(*[find(F.col("value")).alias(name) for name, find in fields.items()]).dropna()
+
+
+def cdn_incremental_ingest(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
+                           lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Append newly landed log files to a table of extracted fields.
 
     The file source remembers every file it has read in the checkpoint and
@@ -47,133 +37,77 @@ def cdn_incremental_ingest(spark: SparkSession, data_dir: str, run_dir: StreamRu
     """
     r = run_dir or StreamRun.fresh(spark, "cdn-ingest")
     v = F.col("value")
-    fields = cdn_stream(spark, data_dir).select(
+    fields = (cdn_stream(spark, data_dir) if lines is None else lines).select(
         "log_file", "value", L.client_ipv4(v).alias("ip"), L.video_file(v).alias("video"),
         L.served_bytes(v).alias("bytes"))
-    return land(fields, r.output(), r.checkpoint)
-
+    return land(fields, r.output(), r.checkpoint, every=every)
 
-def _distinct_log(sdf: DataFrame, keys: list[str], r: StreamRun, schema: str) -> DataFrame:
-    """Write each key combination once (streaming de-duplication) to a batch log."""
-    run_to_batch_log(sdf.dropDuplicates(keys), r.output(), r.checkpoint, output_mode="append")
-    return read_compacted(sdf.sparkSession, r.output(), schema, distinct_rows)
 
-
-def stream_cdn_unique_ips(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
-    """Live count of distinct client IPs.
-
-    Streaming de-duplication keeps each IP seen in checkpointed state and
-    passes only first sightings on, so the count is the number of rows in
-    the log of first sightings; a replayed micro-batch is skipped by the
-    batch log's commit record.
-    """
+def stream_cdn_unique_ips(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
+                          lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
+    """Live count of distinct client IPs; each one seen is kept in the state."""
     r = run_dir or StreamRun.fresh(spark, "stream-unique-ips")
-    ips = (cdn_stream(spark, data_dir).select(L.client_ipv4(F.col("value")).alias("ip"))
-           .where(F.col("ip").isNotNull()))
-    seen = _distinct_log(ips, ["ip"], r, "ip string")
-    return seen.agg(F.count_distinct("ip").alias("unique_ips"))
+    ips = _fields(spark, data_dir, lines, ip=L.client_ipv4).groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    return keep_totals(ips, r.checkpoint, every).agg(F.count("ip").alias("unique_ips"))
 
 
-def stream_video_unique_ips(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
-    """Exact distinct client IPs per video over the stream (first sightings of pairs)."""
+def stream_video_unique_ips(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
+                            lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
+    """Exact distinct client IPs per video over the stream; each pair seen is kept in the state."""
     r = run_dir or StreamRun.fresh(spark, "stream-video-ips")
-    v = F.col("value")
-    pairs = (cdn_stream(spark, data_dir)
-             .select(L.video_file(v).alias("video"), L.client_ipv4(v).alias("ip"))
-             .dropna(subset=["video", "ip"]))
-    seen = _distinct_log(pairs, ["video", "ip"], r, "video string, ip string")
-    return seen.groupBy("video").agg(F.count_distinct("ip").alias("unique_ips"))
+    pairs = (_fields(spark, data_dir, lines, video=L.video_file, ip=L.client_ipv4).groupBy("video", "ip")
+             .agg(F.count(F.lit(1)).alias("hits")))
+    return keep_totals(pairs, r.checkpoint, every).groupBy("video").agg(F.count("ip").alias("unique_ips"))
 
 
-def stream_cdn_hourly_traffic(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
+def stream_cdn_hourly_traffic(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
+                              lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Running served bytes per hour of day (as written), in bytes and GiB."""
     r = run_dir or StreamRun.fresh(spark, "stream-hourly-traffic")
-    v = F.col("value")
-    served = (cdn_stream(spark, data_dir)
-              .select(L.log_hour(v).alias("hour"), L.served_bytes(v).alias("bytes"))
-              .dropna(subset=["hour", "bytes"]))
-    sums = served.groupBy("hour").agg(F.sum("bytes").alias("bytes"))
-    run_to_batch_log(sums, r.output(), r.checkpoint)
-    log = read_compacted(spark, r.output(), "hour string, bytes bigint", latest(["hour"]))
-    per_hour = latest_by_key(log, ["hour"])
-    return per_hour.select("hour", "bytes", L.to_gib(F.col("bytes")).alias("gib")).orderBy("hour")
-
-
-def _events(spark: SparkSession, data_dir: str, **fields) -> DataFrame:
-    """Lines with their event instant and the named fields, all present."""
-    v = F.col("value")
-    cols = [L.event_instant(v).alias("ts")] + [fn(v).alias(name) for name, fn in fields.items()]
-    return cdn_stream(spark, data_dir).select(*cols).dropna(subset=["ts", *fields])
-
-
-def union_sketches(log: DataFrame) -> DataFrame:
-    """One HLL sketch per hour: the union of the hour's sketches in the log."""
-    return log.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    sums = (_fields(spark, data_dir, lines, hour=L.log_hour, bytes=L.served_bytes).groupBy("hour")
+            .agg(F.sum("bytes").alias("bytes")))
+    return (keep_totals(sums, r.checkpoint, every)
+            .select("hour", "bytes", L.to_gib(F.col("bytes")).alias("gib")).orderBy("hour"))
 
 
 def stream_hourly_unique_ips_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14,
-                                    run_dir: StreamRun | None = None) -> DataFrame:
+                                    run_dir: StreamRun | None = None, lines: DataFrame | None = None,
+                                    every: str | None = None) -> DataFrame:
     """HyperLogLog estimate of distinct client IPs per event-time hour.
 
-    Each micro-batch writes one mergeable HLL sketch per hour (2^14
-    buckets, about 0.8% relative error) to its batch log; the estimate is
-    the union of an hour's sketches. No state is kept and a line counts in
-    its own hour however late it arrives.
+    One sketch (2^14 buckets, about 0.8% relative error) is kept for each hour.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-hourly-ips")
-    events = _events(spark, data_dir, ip=L.client_ipv4)
-
-    def per_batch(batch: DataFrame, _: int) -> DataFrame:
-        sketches = batch.groupBy(F.window("ts", "1 hour")).agg(F.hll_sketch_agg("ip", lg_config_k).alias("sketch"))
-        return flatten_window(sketches, "hour_start")
-
-    run_to_batch_log(events, r.output(), r.checkpoint, output_mode="append", transform=per_batch)
-    log = read_compacted(spark, r.output(), "hour_start timestamp, sketch binary", union_sketches)
-    merged = union_sketches(log)
-    return merged.select("hour_start", F.hll_sketch_estimate("sketch").alias("approx_unique_ips"))
-
-
-def _window_counts(events: DataFrame, r: StreamRun, key: str, length: str, slide: str | None,
-                   schema: str) -> DataFrame:
-    """Per micro-batch, requests per (event-time window, key) appended to a batch log.
-
-    Counts add up across micro-batches, so no window state is kept and a
-    line arriving late still counts in its own window however late it is.
-    """
-    def per_batch(batch: DataFrame, _: int) -> DataFrame:
-        win = F.window("ts", length, slide) if slide else F.window("ts", length)
-        counts = batch.groupBy(win, key).agg(F.count(F.lit(1)).alias("hits"))
-        return flatten_window(counts, "window_start", "window_end" if slide else None)
-
-    run_to_batch_log(events, r.output(), r.checkpoint, output_mode="append", transform=per_batch)
-    group_cols = ["window_start", "window_end", key] if slide else ["window_start", key]
-    return read_compacted(events.sparkSession, r.output(), schema, summed(group_cols, ["hits"]))
+    events = _fields(spark, data_dir, lines, ts=L.event_instant, ip=L.client_ipv4)
+    sketches = events.groupBy(F.window("ts", "1 hour")).agg(F.hll_sketch_agg("ip", lg_config_k).alias("sketch"))
+    return flatten_window(keep_totals(sketches, r.checkpoint, every), "hour_start").select(
+        "hour_start", F.hll_sketch_estimate("sketch").alias("approx_unique_ips"))
 
 
 def stream_top_ips_window(spark: SparkSession, data_dir: str, k: int = 10, window: str = "10 minutes",
-                          run_dir: StreamRun | None = None) -> DataFrame:
+                          run_dir: StreamRun | None = None, lines: DataFrame | None = None,
+                          every: str | None = None) -> DataFrame:
     """Per tumbling event-time window, the k busiest client IPs with their rank.
 
-    The stream adds (window, ip) counts to its batch log; the ranking runs
-    on the summed counts, split by window, with the same two-stage top-k as
+    The stream keeps the counts; ranking them takes the same two steps as in
     batch reports.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-top-ips")
-    events = _events(spark, data_dir, ip=L.client_ipv4)
-    log = _window_counts(events, r, "ip", window, None, "window_start timestamp, ip string, hits bigint")
-    counts = sum_by_key(log, ["window_start", "ip"], ["hits"])
+    hits = (_fields(spark, data_dir, lines, ts=L.event_instant, ip=L.client_ipv4).groupBy(F.window("ts", window), "ip")
+            .agg(F.count(F.lit(1)).alias("hits")))
+    counts = flatten_window(keep_totals(hits, r.checkpoint, every))
     ranked = top_k_per_group(counts, "window_start", "hits", "ip", k)
     return ranked.select("window_start", "ip", "hits", F.col("rank").cast("int"))
 
 
-def stream_video_hits_window(spark: SparkSession, data_dir: str, length: str = "30 minutes",
-                             slide: str = "10 minutes", run_dir: StreamRun | None = None) -> DataFrame:
+def stream_video_hits_window(spark: SparkSession, data_dir: str, length_seconds: int = 1800, slide_seconds: int = 600,
+                             run_dir: StreamRun | None = None, lines: DataFrame | None = None,
+                             every: str | None = None) -> DataFrame:
     """Requests per video over sliding event-time windows (30 min every 10 min)."""
     r = run_dir or StreamRun.fresh(spark, "stream-video-window")
-    events = _events(spark, data_dir, video=L.video_file)
-    log = _window_counts(events, r, "video", length, slide,
-                         "window_start timestamp, window_end timestamp, video string, hits bigint")
-    return sum_by_key(log, ["window_start", "window_end", "video"], ["hits"])
+    events = _fields(spark, data_dir, lines, ts=L.event_instant, video=L.video_file)
+    slices = keep_totals(slice_counts(events, "ts", "video", slide_seconds, "hits"), r.checkpoint, every)
+    return sliding_sums(slices, "video", length_seconds, slide_seconds, "hits")
 
 
 def file_hour_start(log_file):
@@ -194,7 +128,8 @@ def split_late_lines(lines: DataFrame, lateness_seconds: int) -> DataFrame:
 
 
 def stream_late_cdn_lines(spark: SparkSession, data_dir: str, lateness_seconds: int = 3600,
-                          run_dir: StreamRun | None = None) -> DataFrame:
+                          run_dir: StreamRun | None = None, lines: DataFrame | None = None,
+                          every: str | None = None) -> DataFrame:
     """Route lines written too long before their file's hour to a side table.
 
     A line is late when its event time is earlier than its file hour minus
@@ -202,8 +137,8 @@ def stream_late_cdn_lines(spark: SparkSession, data_dir: str, lateness_seconds:
     and ``late=false``; ``routed_lines`` reads either. Returns the late lines.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-late-lines")
-    land(split_late_lines(cdn_stream(spark, data_dir), lateness_seconds), r.output(), r.checkpoint,
-         partition_by=["late"])
+    found = cdn_stream(spark, data_dir) if lines is None else lines
+    land(split_late_lines(found, lateness_seconds), r.output(), r.checkpoint, partition_by=["late"], every=every)
     return routed_lines(spark, r, late=True)
 
 

@@ -1,37 +1,28 @@
-"""Running streaming queries and keeping their results exactly once.
-
-Results leave a stream through ``foreachBatch`` into a *batch log*. Micro-
-batch N is written under ``batch_id=N/run=<token>`` (the token is unique to
-one invocation of the job) and then recorded in ``_commits/batch_id=N``. A
-batch that is already recorded is skipped when it is replayed after a
-restart, and readers see only recorded attempts, so every batch counts
-exactly once and nothing is ever deleted; only a task retry within the same
-invocation rewrites its own attempt folder. The current table is then a
-cheap aggregation over the log:
-
-* ``latest_by_key`` for running aggregates emitted in update mode (each
-  batch carries the new value of every changed key), and
-* ``sum_by_key`` for per-batch deltas that add up.
-
-Batch ids restart with a new checkpoint, so a log folder belongs to exactly
-one checkpoint folder; ``StreamRun`` keeps the two side by side.
+"""Running streaming queries and reading what they hold.
+
+A stream's result lives where Spark itself keeps it exactly once:
+
+* rows that are only added go to Parquet through Spark's file sink (``land``);
+* running counts, sums and the like stay in the query's checkpointed state
+  store, which ``running_table`` reads as a table, also while the query runs.
+
+Either way a micro-batch that is repeated after a failure counts once, and a
+query started again on the same folder goes on where it stopped. No watermark
+ends a window, so late rows always count.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from loglens.session import run_folder
-from loglens.sinks.files import read_or_empty
 
 
 @dataclass
@@ -52,173 +43,90 @@ class StreamRun:
         return os.path.join(self.root, name)
 
 
-COMMITS = "_commits"
-
-
-def run_token() -> str:
-    """Time-ordered unique name of one invocation of a streaming job."""
-    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:8]
-
-
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the query of a checkpoint; it outlives restarts."""
     return spark.read.schema("id string").json(os.path.join(checkpoint, "metadata")).first()["id"]
 
 
-def committed_runs(spark: SparkSession, path: str) -> DataFrame:
-    """DF[batch_id, run]: the attempt recorded for every committed batch under ``path``."""
-    return read_or_empty(spark, os.path.join(path, COMMITS), "run string, batch_id long")
-
-
-def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether batch ``batch_id`` has a record; reads only that batch's record folder."""
-    record = os.path.join(path, COMMITS, f"batch_id={batch_id}")
-    return read_or_empty(spark, record, "run string").limit(1).count() > 0
+def active_query(spark: SparkSession, checkpoint: str) -> StreamingQuery | None:
+    """The query that ``run`` has left running on a checkpoint, if any."""
+    return next((q for q in spark.streams.active if q.name == checkpoint), None)
 
 
-def commit(spark: SparkSession, path: str, batch_id: int, token: str) -> None:
-    """Record that batch ``batch_id`` was written completely by attempt ``token``.
+def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query on ``checkpoint``.
 
-    Appending keeps a retry possible when a crash interrupted an earlier
-    record before it became visible; a visible record makes every later
-    attempt skip the batch, so a batch never has two records.
+    By default the call returns after all input present at the start has been
+    processed, in as many micro-batches as the source allows. With ``every``,
+    such as '5 seconds', the query goes on at that interval until it is
+    stopped; ``active_query`` finds it.
     """
-    (spark.createDataFrame([(token,)], "run string")
-     .write.mode("append").parquet(os.path.join(path, COMMITS, f"batch_id={batch_id}")))
-
-
-def batch_log_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """foreachBatch function adding each micro-batch to the batch log at ``path``.
-
-    ``transform`` may turn the micro-batch into the rows to keep (for
-    example a per-batch aggregation or SQL statement).
-    """
-    token = run_token()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, path, batch_id):
-            return
-        rows = transform(batch, batch_id) if transform else batch
-        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}", f"run={token}"))
-        commit(spark, path, batch_id, token)
-    return write
-
-
-def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-        processing_time: str | None = None) -> StreamingQuery:
-    """Start a query on ``checkpoint``; by default drain what is available and stop.
-
-    With ``available_now`` the call returns after every input present at
-    start has been processed, in as many micro-batches as the source limits
-    allow; otherwise the query keeps running on the given trigger.
-    """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        return query
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-SNAPSHOTS = "_snapshots"
-SNAPSHOT_DATA = "_snapshot_data"
-
-
-def latest_snapshot(spark: SparkSession, path: str):
-    """(upto, run) of the newest recorded snapshot of a batch log, or None."""
-    marks = read_or_empty(spark, os.path.join(path, SNAPSHOTS), "run string, upto long")
-    return marks.orderBy(F.col("upto").desc()).first()
-
-
-def read_batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Committed rows of a batch log with their ``batch_id`` (empty before the first batch).
-
-    When the log has been compacted, the newest snapshot stands for every
-    batch up to its ``upto`` (its rows carry that batch id) and only later
-    batches are read individually.
-    """
-    log = only_committed(read_or_empty(spark, path, f"{schema}, batch_id long, run string"), path)
-    snap = latest_snapshot(spark, path)
-    if snap is None:
-        return log
-    folder = os.path.join(path, SNAPSHOT_DATA, f"upto={snap['upto']}", f"run={snap['run']}")
-    base = read_or_empty(spark, folder, schema).withColumn("batch_id", F.lit(snap["upto"]).cast("long"))
-    return base.unionByName(log.where(F.col("batch_id") > snap["upto"]))
-
-
-def compact_batch_log(spark: SparkSession, path: str, schema: str,
-                      reduce: Callable[[DataFrame], DataFrame], every: int = 100) -> bool:
-    """Write a snapshot of the log when ``every`` batches have been added since the last one.
-
-    ``reduce`` turns the log (with ``batch_id``) into its compact form with
-    the columns of ``schema``, for example ``latest_by_key`` or
-    ``sum_by_key``; reading the snapshot plus later batches gives the same
-    result as reading every batch. Snapshots are written under a fresh run
-    token and then recorded, and batches are never removed, so a crash
-    during compaction leaves the log as it was. Returns whether a snapshot
-    was written.
-    """
-    snap = latest_snapshot(spark, path)
-    done = snap["upto"] if snap else -1
-    newest = committed_runs(spark, path).agg(F.max("batch_id")).first()[0]
-    if newest is None or newest - done < every:
-        return False
-    token = run_token()
-    compact = reduce(read_batch_log(spark, path, schema).where(F.col("batch_id") <= newest))
-    folder = os.path.join(path, SNAPSHOT_DATA, f"upto={newest}", f"run={token}")
-    compact.select(*StructType.fromDDL(schema).fieldNames()).write.mode("errorifexists").parquet(folder)
-    (spark.createDataFrame([(token,)], "run string")
-     .write.mode("append").parquet(os.path.join(path, SNAPSHOTS, f"upto={newest}")))
-    return True
-
-
-def only_committed(log: DataFrame, path: str) -> DataFrame:
-    """Rows of the recorded attempt of each batch; drops the ``run`` column.
-
-    The commit table has one row per batch, so the semi-join is cheap.
-    """
-    kept = log.join(committed_runs(log.sparkSession, path), ["batch_id", "run"], "left_semi")
-    return kept.select(*[c for c in log.columns if c != "run"])
-
-
-def latest_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key, the values from the highest batch that emitted it."""
-    values = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def sum_by_key(log: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per key, the sum of per-batch deltas."""
-    return log.groupBy(*key).agg(*[F.sum(m).alias(m) for m in measures])
+    writer = writer.option("checkpointLocation", checkpoint).queryName(checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
 
 
 def land(sdf: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
-         available_now: bool = True) -> DataFrame:
+         every: str | None = None) -> DataFrame:
     """Append a stream to a Parquet table and return the table as a batch frame.
 
-    The file sink commits each micro-batch in its own metadata log, so a
-    batch retried after a failure is not written twice and readers only see
-    committed files.
+    The file sink lists the files of each finished micro-batch, so a batch
+    repeated after a failure adds no row twice. While a query runs (``every``),
+    calling again returns the table as it is by then.
     """
-    writer = sdf.writeStream.format("parquet").outputMode("append").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    run(writer, checkpoint, available_now=available_now)
-    return sdf.sparkSession.read.schema(sdf.schema).parquet(path)
-
-
-def run_to_batch_log(sdf: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                     transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run a stream whose micro-batch outputs go to a batch log at ``path``."""
-    writer = sdf.writeStream.outputMode(output_mode).foreachBatch(batch_log_writer(path, transform))
-    return run(writer, checkpoint, available_now=available_now, processing_time=processing_time)
+    spark = sdf.sparkSession
+    if active_query(spark, checkpoint) is None:
+        writer = sdf.writeStream.format("parquet").outputMode("append").option("path", path)
+        run(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, every)
+    try:
+        return spark.read.schema(sdf.schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], sdf.schema)
+
+
+def keep_totals(totals: DataFrame, checkpoint: str, every: str | None = None) -> DataFrame:
+    """Keep a streaming aggregation up to date and return its current rows.
+
+    ``totals`` groups a stream and takes counts, sums, least and greatest
+    values or sketches, which are stored as they are. Restarting goes on from
+    the stored values. While a query runs (``every``), calling again returns
+    the rows of its last finished micro-batch.
+    """
+    spark = totals.sparkSession
+    if active_query(spark, checkpoint) is None:
+        # The changed rows of a micro-batch need no copy elsewhere.
+        run(totals.writeStream.format("noop").outputMode("update"), checkpoint, every)
+    state = read_state(spark, checkpoint)
+    if state is None:
+        return spark.createDataFrame([], totals.schema)
+    return state.select("key.*", "value.*").toDF(*totals.columns)
+
+
+def read_state(spark: SparkSession, checkpoint: str, variable: str | None = None) -> DataFrame | None:
+    """What a stateful query holds after its last finished micro-batch; None before the first."""
+    reader = spark.read.format("statestore")
+    if variable:
+        reader = reader.option("stateVarName", variable)
+    try:
+        return reader.load(checkpoint)
+    except Exception as err:
+        if finished_batches(spark, checkpoint):
+            raise
+        return None
+
+
+def finished_batches(spark: SparkSession, checkpoint: str) -> int:
+    """How many micro-batches a checkpoint records as finished."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(checkpoint, "commits"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sum(s.getPath().getName().isdigit() for s in files.listStatus(path)) if files.exists(path) else 0
 
 
 def flatten_window(df: DataFrame, start: str = "window_start", end: str | None = None) -> DataFrame:
@@ -229,29 +137,25 @@ def flatten_window(df: DataFrame, start: str = "window_start", end: str | None =
     return df.select(*cols, *[c for c in df.columns if c != "window"])
 
 
-def preview_stream(sdf: DataFrame, checkpoint: str, n: int = 20, available_now: bool = True) -> StreamingQuery:
-    """Print the first ``n`` rows of every micro-batch (console sink)."""
-    writer = sdf.writeStream.format("console").option("numRows", n).option("truncate", "false")
-    return run(writer, checkpoint, available_now=available_now)
-
-
-def read_compacted(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame],
-                   every: int = 100) -> DataFrame:
-    """``read_batch_log`` after compacting the log if ``every`` batches have piled up."""
-    compact_batch_log(spark, path, schema, reduce, every)
-    return read_batch_log(spark, path, schema)
-
+def slice_counts(events: DataFrame, time: str, key: str, slide_seconds: int, name: str) -> DataFrame:
+    """Streaming counts per ``key`` and slice of ``slide_seconds``, for ``sliding_sums``."""
+    return events.groupBy(F.window(time, f"{slide_seconds} seconds"), key).agg(F.count(F.lit(1)).alias(name))
 
-def summed(key: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reducer for logs of additive deltas."""
-    return lambda log: sum_by_key(log, key, measures)
 
+def sliding_sums(slices: DataFrame, key: str, length_seconds: int, slide_seconds: int, name: str) -> DataFrame:
+    """Counts per sliding window, each the sum of the slices it covers: window_start, window_end, key, count.
 
-def latest(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reducer for logs of running values emitted in update mode."""
-    return lambda log: latest_by_key(log, key)
+    Rows are thus counted once, not once for each window they lie in.
+    """
+    if length_seconds % slide_seconds:
+        raise ValueError("the length of a window must be a multiple of its slide")
+    back = F.explode(F.sequence(F.lit(0), F.lit(length_seconds - slide_seconds), F.lit(slide_seconds)))
+    start = F.timestamp_seconds(F.unix_seconds("window.start") - F.col("back"))
+    return (slices.withColumn("back", back).groupBy(start.alias("window_start"), key).agg(F.sum(name).alias(name))
+            .select("window_start", F.timestamp_seconds(F.unix_seconds("window_start") + length_seconds).alias("window_end"),
+                    key, name))
 
 
-def distinct_rows(log: DataFrame) -> DataFrame:
-    """Reducer for logs of first sightings."""
-    return log.drop("batch_id").distinct()
+def preview_stream(sdf: DataFrame, checkpoint: str, n: int = 20, every: str | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch (console sink)."""
+    return run(sdf.writeStream.format("console").option("numRows", n).option("truncate", "false"), checkpoint, every)

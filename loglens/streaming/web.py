@@ -1,4 +1,8 @@
-"""Live jobs over the web access log read as a stream of landing files."""
+"""Live jobs over the web access log read as a stream of landing files.
+
+Each takes any stream with the table's columns as ``lines`` and, with
+``every``, goes on at that interval; calling it again reads the result so far.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import logs as L
-from loglens.operators.sessions import merge_sessions, sessionize
+from loglens.operators.sessions import merge_sessions
+from loglens.plans.web import page_hits
 from loglens.sinks.files import folder_name
 from loglens.sources.tables import stream_table
-from loglens.streaming.core import StreamRun, land, latest, latest_by_key, read_compacted, run_to_batch_log
+from loglens.streaming.core import StreamRun, keep_totals, land
 
 # Files that one micro-batch may add to a page's folder.
 FILES_PER_PAGE = 8
@@ -19,7 +24,8 @@ def access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "access_lines")
 
 
-def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None) -> DataFrame:
+def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
+                        lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Route lines continuously into one output folder per page.
 
     Spark's file sink lists the files of every finished micro-batch, so a
@@ -28,50 +34,35 @@ def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun |
     """
     r = run_dir or StreamRun.fresh(spark, "stream-by-page")
     v = F.col("value")
-    rows = (access_stream(spark, data_dir)
+    rows = ((access_stream(spark, data_dir) if lines is None else lines)
             .select(L.request_page(v).alias("page"), v.alias("line"))
             .where(F.col("page").isNotNull())
             .withColumn("page_key", folder_name(F.col("page")))
             .repartition("page_key", F.pmod(F.xxhash64("line"), F.lit(FILES_PER_PAGE))))
-    return land(rows, r.output(), r.checkpoint, partition_by=["page_key"]).select("page", "line")
+    return land(rows, r.output(), r.checkpoint, partition_by=["page_key"], every=every).select("page", "line")
 
 
 def stream_page_hits_running(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
-                             compact_every: int = 100) -> DataFrame:
-    """Running hits per page; each micro-batch emits only pages whose count changed.
-
-    The batch log is compacted once ``compact_every`` batches have been
-    added since the last snapshot.
-    """
+                             lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
+    """Running hits per page; a micro-batch touches only the pages whose count changes."""
     r = run_dir or StreamRun.fresh(spark, "stream-page-hits")
-    pages = (access_stream(spark, data_dir).select(L.request_page(F.col("value")).alias("page"))
-             .where(F.col("page").isNotNull()))
-    hits = pages.groupBy("page").agg(F.count(F.lit(1)).alias("hits"))
-    run_to_batch_log(hits, r.output(), r.checkpoint)
-    log = read_compacted(spark, r.output(), "page string, hits bigint", latest(["page"]), every=compact_every)
-    return latest_by_key(log, ["page"])
-
+    lines = access_stream(spark, data_dir) if lines is None else lines
+    return keep_totals(page_hits(lines), r.checkpoint, every)
 
-SESSION_SCHEMA = "client string, session_start timestamp, session_end timestamp, requests bigint"
 
-
-def stream_web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                        run_dir: StreamRun | None = None, compact_every: int = 100) -> DataFrame:
+def stream_web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, run_dir: StreamRun | None = None,
+                        lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Client sessions (gap > 30 minutes splits) maintained over the access log stream.
 
-    Each micro-batch adds the sessions of its own requests to the batch log;
-    reading merges those that touch. No session is ever closed, so a request
-    joins the right one however late it comes.
+    A client's requests within a span as long as the gap are in one session,
+    so the stream keeps only the first, last and number of each span; reading
+    joins spans that touch. No session is ever closed, so a request finds the
+    right one however late it comes.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-sessions")
     v, gap = F.col("value"), gap_minutes * 60
-    requests = (access_stream(spark, data_dir)
-                .select(L.first_token(v).alias("client"), L.event_instant(v).alias("ts"))
-                .dropna(subset=["client", "ts"]))
-    run_to_batch_log(requests, r.output("sessions"), r.checkpoint, output_mode="append",
-                     transform=lambda batch, _: sessionize(batch, "client", "ts", gap))
-
-    def merged(log: DataFrame) -> DataFrame:
-        return merge_sessions(log, "client", gap)
-
-    return merged(read_compacted(spark, r.output("sessions"), SESSION_SCHEMA, merged, compact_every))
+    lines = access_stream(spark, data_dir) if lines is None else lines
+    spans = (lines.select(L.first_token(v).alias("client"), L.event_instant(v).alias("ts")).dropna()
+             .groupBy("client", F.window("ts", f"{gap} seconds"))
+             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("requests")))
+    return merge_sessions(keep_totals(spans, r.checkpoint, every).drop("window"), "client", gap)

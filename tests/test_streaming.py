@@ -20,9 +20,9 @@ from loglens.streaming import cdn as stream_cdn
 from loglens.streaming import orders as stream_orders
 from loglens.streaming import web as stream_web
 from loglens.streaming import words as stream_words
-from loglens.streaming.core import StreamRun, batch_log_writer, read_batch_log
+from loglens.streaming.core import StreamRun, active_query
 from loglens.streaming.words import jdbc_batch_writer
-from loglens.sinks.jdbc import derby_url
+from loglens.sinks.jdbc import add_counts_jdbc, derby_url
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -104,8 +104,8 @@ def test_order_counters_follow_batches_and_ignore_redeliveries(spark, scratch):
                                                     (1, s0, '{"id":"a","price":7}')]), 1)
     counters = stream_orders.order_metrics(spark, data, run_dir=run)
     assert as_set(counters) == [("a", 3, 13, 1), ("b", 1, 2, 2)]
-    totals = spark.read.schema("grand_total long, run string").parquet(run.output("grand_total"))
-    assert totals.orderBy(F.col("run").desc()).first()[0] == 15
+    updates = stream_orders.order_counter_updates(spark, data, run_dir=StreamRun(os.path.join(scratch, "updates")))
+    assert as_set(updates) == [(s0, "a", 2, 12, 12, 14), (s0, "b", 1, 2, 2, 14), (s1, "a", 3, 13, 1, 15)]
 
 
 def test_hours_late_orders_count_in_every_report(spark, scratch):
@@ -120,22 +120,29 @@ def test_hours_late_orders_count_in_every_report(spark, scratch):
     assert sorted((r.orders, r.revenue) for r in minutes.collect()) == [(1, 1), (1, 2), (1, 3)]
 
 
+def repeat_last_batch(run):
+    """Forget that the last micro-batch ended, as when the driver fails just before it notes that."""
+    commits = os.path.join(run.checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_replayed_batches_leave_outputs_unchanged(spark, scratch):
-    df = spark.createDataFrame([("a", 1), ("b", 2)], "w string, n long")
-    log = os.path.join(scratch, "log")
-    writer = batch_log_writer(log)
-    writer(df, 0)
-    writer(df, 0)
-    assert read_batch_log(spark, log, "w string, n long").count() == 2
-    # A later invocation replaying batch 0 is skipped; its own batch 1 counts.
-    later = batch_log_writer(log)
-    later(df.limit(1), 0)
-    later(df.limit(1), 1)
-    assert sorted(tuple(r) for r in read_batch_log(spark, log, "w string, n long").collect()) == [
-        ("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
-    # Files of an attempt that never committed stay invisible.
-    df.write.parquet(os.path.join(log, "batch_id=2", "run=00000000000000dead"))
-    assert read_batch_log(spark, log, "w string, n long").where("batch_id = 2").count() == 0
+    data = os.path.join(scratch, "data")
+    # Made-up orders and lines.
+    land(spark, data, "order_messages", order_rows([(0, T0, '{"id":"a","price":5}'), (1, T0, '{"id":"b","price":7}')]), 0)
+    land(spark, data, "text_lines", text_rows(["a b", "a"], T0), 0)
+    jobs = [stream_words.stream_word_count_total, stream_words.stream_word_count, stream_orders.order_metrics,
+            stream_orders.order_counter_updates, stream_words.file_stream_lines]
+    runs = [StreamRun(os.path.join(scratch, job.__name__)) for job in jobs]
+    before = [as_set(job(spark, data, run_dir=run)) for job, run in zip(jobs, runs)]
+    for run in runs:
+        repeat_last_batch(run)
+    assert [as_set(job(spark, data, run_dir=run)) for job, run in zip(jobs, runs)] == before
+    land(spark, data, "order_messages", order_rows([(1, T0, '{"id":"b","price":7}'), (2, T0, '{"id":"b","price":1}')]), 1)
+    assert as_set(stream_orders.order_metrics(spark, data, run_dir=runs[2])) == [("a", 1, 5, 5), ("b", 2, 8, 8)]
 
 
 def test_database_word_counts_have_one_row_per_interval_and_word(spark, scratch):
@@ -207,7 +214,7 @@ def test_stream_sessions_take_requests_of_any_age(spark, scratch):
                [access("c1", 930), access("c2", 890), access("c1", 45)]]
     for i, rows in enumerate(batches):
         land(spark, data, "access_lines", rows, i)
-        out = stream_web.stream_web_sessions(spark, data, run_dir=run, compact_every=2)
+        out = stream_web.stream_web_sessions(spark, data, run_dir=run)
     got = sorted((r.client, r.session_start, r.session_end, r.requests) for r in out.collect())
     def m(x):
         return T0 + dt.timedelta(minutes=x)
@@ -271,53 +278,42 @@ def test_hourly_ip_sketches_merge_across_batches(spark, scratch):
     assert got == {dt.datetime(2026, 3, 1, 1, 0): 125, dt.datetime(2026, 2, 28, 23, 0): 1}
 
 
-def test_compacted_logs_read_the_same(spark, scratch):
-    from loglens.streaming.core import compact_batch_log, latest_by_key, sum_by_key
-
-    log = os.path.join(scratch, "log")
-    writer = batch_log_writer(log)
-    for i in range(5):
-        writer(spark.createDataFrame([("a", i), (f"k{i}", 1)], "w string, n long"), i)
-    schema = "w string, n long"
-    before_latest = as_set(latest_by_key(read_batch_log(spark, log, schema), ["w"]))
-    before_sum = as_set(sum_by_key(read_batch_log(spark, log, schema), ["w"], ["n"]))
-    assert not compact_batch_log(spark, log, schema, lambda df: latest_by_key(df, ["w"]), every=10)
-    assert compact_batch_log(spark, log, schema, lambda df: latest_by_key(df, ["w"]), every=3)
-    writer(spark.createDataFrame([("a", 9)], schema), 5)
-    after = as_set(latest_by_key(read_batch_log(spark, log, schema), ["w"]))
-    assert after == [("a", 9)] + [r for r in before_latest if r[0] != "a"]
-    assert read_batch_log(spark, log, schema).where("batch_id <= 4").count() == 6
-    assert before_sum == [("a", 10), ("k0", 1), ("k1", 1), ("k2", 1), ("k3", 1), ("k4", 1)]
-
-
-def test_running_page_hits_with_compaction(spark, scratch):
+def test_streams_before_their_first_rows_are_empty(spark, scratch):
     data = os.path.join(scratch, "data")
-    run = StreamRun(os.path.join(scratch, "run"))
-    line = '1.1.1.1 - - [01/Mar/2026:00:00:00 +0800] "GET /x/{p} HTTP/1.1" 200 1'
-    for i, pages in enumerate([["a", "b"], ["a"], ["c", "a"], ["b"]]):
-        land(spark, data, "access_lines", [(line.format(p=p), "f") for p in pages], i)
-        out = stream_web.stream_page_hits_running(spark, data, run_dir=run, compact_every=2)
-    assert as_set(out) == [("a", 3), ("b", 2), ("c", 1)]
-    assert os.path.isdir(os.path.join(run.output(), "_snapshots"))
-
-
-def test_order_counters_are_current_while_the_stream_runs(spark, scratch):
-    data = os.path.join(scratch, "data")
-    run = StreamRun(os.path.join(scratch, "run"))
-
-    def wait_for(total):
-        for _ in range(120):
-            rows = stream_orders.order_counters(stream_orders.stored_orders(spark, run)).collect()
-            if [r.revenue for r in rows] == [total]:
-                return True
-            time.sleep(0.5)
-        return False
-
-    land(spark, data, "order_messages", [("orders", 0, 1, T0, None, '{"id":"a","price":2}')], 0)
-    query = stream_orders.store_orders(stream_orders.order_stream(spark, data), run, processing_time="1 second")
+    for table in ("text_lines", "order_messages", "access_lines"):
+        os.makedirs(os.path.join(data, f"{table}.parquet"))
+    for job in (stream_words.stream_word_count, stream_words.file_stream_lines, stream_orders.order_metrics,
+                stream_orders.order_counter_updates, stream_web.stream_web_sessions):
+        assert job(spark, data, run_dir=StreamRun(os.path.join(scratch, job.__name__))).count() == 0
+
+
+@pytest.mark.parametrize("job, table, rows, results", [
+    (stream_words.stream_word_count_total, "text_lines", [text_rows(["a b", "a"], T0), text_rows(["b"], T0)],
+     [[("a", 2), ("b", 1)], [("a", 2), ("b", 2)]]),
+    (stream_orders.order_metrics, "order_messages",
+     [order_rows([(1, T0, '{"id":"a","price":2}')]), order_rows([(2, T0, '{"id":"a","price":5}')])],
+     [[("a", 1, 2, 2)], [("a", 2, 7, 7)]]),
+])
+def test_results_are_current_while_the_stream_runs(spark, scratch, job, table, rows, results):
+    data, run = os.path.join(scratch, "data"), StreamRun(os.path.join(scratch, "run"))
     try:
-        assert wait_for(2)
-        land(spark, data, "order_messages", [("orders", 0, 2, T0, None, '{"id":"a","price":5}')], 1)
-        assert wait_for(7)
+        for part, (landed, expected) in enumerate(zip(rows, results)):
+            land(spark, data, table, landed, part)
+            for _ in range(120):
+                if (got := as_set(job(spark, data, run_dir=run, every="1 second"))) == expected:
+                    break
+                time.sleep(0.5)
+            assert got == expected
     finally:
-        query.stop()
+        active_query(spark, run.checkpoint).stop()
+
+
+def test_failed_database_batches_leave_no_table_behind(spark, scratch):
+    url = derby_url(scratch)
+    counts = spark.createDataFrame([(T0, "a", 1), (T0, "b", None)], "batch_start timestamp, word string, n long")
+    add_counts_jdbc(counts.limit(1), url, "COUNTS", "batch_start", "word", "n", "q", 0)
+    broken = counts.withColumn("n", F.when(F.col("word") == "b", F.raise_error(F.lit("broken"))).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="broken"):
+        add_counts_jdbc(broken, url, "COUNTS", "batch_start", "word", "n", "q", 1)
+    tables = spark.read.jdbc(url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t")
+    assert sorted(r[0] for r in tables.collect()) == ["COUNTS", "COUNTS_BATCHES"]
