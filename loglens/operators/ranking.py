@@ -104,15 +104,21 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
             .orderBy(rank_col))
 
 
-def frequent_items(counts: DataFrame, count_col: str, phi: float) -> DataFrame:
-    """Keys whose count is at least ``phi`` times the total count.
+# Distinct values that a task may keep at once; each goes uncounted at most total * 3.5 / 16384 times.
+TRACKED = 12_000
 
-    Counts are exact (a hash aggregation that spills instead of holding
-    every key in memory), which meets any heavy-hitter error bound. They are
-    checkpointed once so the total and the filter read the same stored
-    counts instead of aggregating the input twice.
+
+def frequent_items(rows: DataFrame, col: str, phi: float, name: str) -> DataFrame:
+    """Values that make up at least ``phi`` of all rows, with their number; NULLs are left out.
+
+    A first pass keeps a summary of fixed size in each task and merges them;
+    it misses no value this frequent. Only the few values it names are then
+    counted exactly, so the rest is never shuffled.
     """
-    checkpoint_root(counts.sparkSession)
-    stored = counts.checkpoint()
-    total = stored.agg(F.sum(count_col)).first()[0] or 0
-    return stored.where(F.col(count_col) >= F.lit(phi * total))
+    if phi * TRACKED < 8:
+        raise ValueError("phi is too small for the summary")
+    given = rows.where(F.col(col).isNotNull())
+    found = given.agg(F.expr(f"approx_top_k({col}, {min(TRACKED, int(2 / phi) + 1)}, {TRACKED})").alias("items"),
+                      F.count(F.lit(1)).alias("total")).first()
+    named = [item["item"] for item in found["items"] or ()]
+    return count_by_key(given.where(F.col(col).isin(named)), col, name).where(F.col(name) >= phi * found["total"])

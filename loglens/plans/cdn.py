@@ -86,16 +86,9 @@ def cdn_top_ips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_k(ip_hits(spark, data_dir), "hits", "ip", k)
 
 
-def cdn_top_ips_approx(spark: SparkSession, data_dir: str, phi: float = 0.01,
-                       eps: float = 0.001) -> DataFrame:
-    """Heavy-hitter IPs: every IP with at least ``phi`` of the requests.
-
-    Counts come from a partial-then-final hash aggregation, which spills
-    rather than holding all keys in memory, so they are exact: they satisfy
-    the ``eps`` error band by construction.
-    """
-    hot = frequent_items(ip_hits(spark, data_dir), "hits", phi)
-    return hot.select("ip", F.col("hits").alias("approx_hits"))
+def cdn_top_ips_approx(spark: SparkSession, data_dir: str, phi: float = 0.01) -> DataFrame:
+    """Heavy-hitter IPs: every IP with at least ``phi`` of the requests, found in bounded memory."""
+    return frequent_items(_ips(spark, data_dir), "ip", phi, "approx_hits")
 
 
 def ip_hit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +116,13 @@ def cdn_top_videos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return top_k(video_unique_ips(spark, data_dir), "unique_ips", "video", k)
 
 
-def video_unique_ips_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client IPs for every video."""
+def video_unique_ips_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct client IPs for every video, within about 0.8%.
+
+    Sketches grow with what they have seen, so rarely watched videos cost little.
+    """
     return (_video_ip(spark, data_dir).groupBy("video")
-            .agg(F.approx_count_distinct("ip", rsd).alias("approx_unique_ips")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("approx_unique_ips")))
 
 
 def video_hourly_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:

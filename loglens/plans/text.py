@@ -58,14 +58,9 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_tokens(_lines(spark, data_dir), keep=("source_file", "arrived"))
 
 
-def frequent_words_approx(spark: SparkSession, data_dir: str, phi: float = 0.005,
-                          eps: float = 0.0005) -> DataFrame:
-    """Words holding at least ``phi`` of all tokens, with their counts.
-
-    Counts are exact (spilling hash aggregation), inside any ``eps`` band.
-    """
-    hot = frequent_items(word_counts(_lines(spark, data_dir)), "n", phi)
-    return hot.select("word", F.col("n").alias("approx_n"))
+def frequent_words_approx(spark: SparkSession, data_dir: str, phi: float = 0.005) -> DataFrame:
+    """Words holding at least ``phi`` of all tokens, with their counts, found in bounded memory."""
+    return frequent_items(explode_tokens(_lines(spark, data_dir)), "word", phi, "approx_n")
 
 
 def word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

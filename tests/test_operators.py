@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from loglens.operators.graph import pagerank
 from loglens.operators.merge import add_counts
-from loglens.operators.ranking import global_rank, order_desc, top_k, top_k_per_group
+from loglens.operators.ranking import frequent_items, global_rank, order_desc, top_k, top_k_per_group
 from loglens.operators.sessions import merge_sessions, sessionize
 from loglens.plans.people import merge_people
 
@@ -160,3 +160,12 @@ def test_batch_plans_stay_in_the_jvm(spark, sf001):
     assert "TakeOrderedAndProject" in top
     # Only the line column is read: log_file is pruned at the scan.
     assert "ReadSchema: struct<value:string>" in top
+
+
+def test_frequent_items_among_many_values(spark):
+    # Each task meets more values than it may keep, and the frequent ones are spread over all tasks.
+    rows = spark.range(0, 400_000, 1, 16).selectExpr(
+        "CASE WHEN id % 100 = 7 THEN 'hot' WHEN id % 250 = 8 THEN 'warm' WHEN id % 1000 = 9 THEN NULL ELSE CAST(id AS string) END AS v")
+    assert [tuple(r) for r in frequent_items(rows, "v", 0.01, "n").collect()] == [("hot", 4000)]
+    assert {r.v for r in frequent_items(rows, "v", 0.002, "n").collect()} == {"hot", "warm"}
+    assert frequent_items(rows.where("false"), "v", 0.01, "n").count() == 0
