@@ -59,3 +59,25 @@ def stream_event_bodies(sdf: DataFrame, charset: str = "UTF-8",
                         keep: tuple[str, ...] = ("received", "collector")) -> DataFrame:
     """Decode the ``body`` bytes of collector events to a ``value`` text column."""
     return sdf.select(decode_body(F.col("body"), charset).alias("value"), *keep)
+
+
+def replay_by_time(rows: DataFrame, time: str, batch_seconds: int, folder: str) -> DataFrame:
+    """Play stored rows as a stream whose micro-batches follow each other in time.
+
+    Each epoch-aligned span of ``batch_seconds`` that has rows is one
+    micro-batch. The rows are first written to the new folder ``folder``, one
+    file for each span; the file source takes the oldest file first, so each
+    gets a modification time by its place. Rows without a time are left out.
+    """
+    spark, span = rows.sparkSession, F.floor(F.unix_seconds(time) / batch_seconds)
+    (rows.where(F.col(time).isNotNull()).withColumn("_span", span).repartitionByRange("_span").sortWithinPartitions("_span")
+     .write.partitionBy("_span").parquet(folder))
+    spans = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = spans.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = {int(s.getPath().getName().partition("=")[2]): s.getPath()
+               for s in files.listStatus(spans) if "=" in s.getPath().getName()}
+    for place, number in enumerate(sorted(folders)):
+        for file in files.listStatus(folders[number]):
+            files.setTimes(file.getPath(), (place + 1) * 1000, -1)
+    return (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+            .parquet(folder))

@@ -8,6 +8,7 @@ checkpoint. Rows are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 
@@ -317,3 +318,19 @@ def test_failed_database_batches_leave_no_table_behind(spark, scratch):
         add_counts_jdbc(broken, url, "COUNTS", "batch_start", "word", "n", "q", 1)
     tables = spark.read.jdbc(url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t")
     assert sorted(r[0] for r in tables.collect()) == ["COUNTS", "COUNTS_BATCHES"]
+
+
+def test_replayed_minutes_are_micro_batches_in_order(spark, scratch):
+    data, run = os.path.join(scratch, "data"), StreamRun(os.path.join(scratch, "run"))
+    minutes = [3, 0, 61, 1, 0, 2, 3]
+    rows = order_rows([(i, T0 + dt.timedelta(minutes=m, seconds=i), '{"id":"a","price":%d}' % m)
+                       for i, m in enumerate(minutes)])
+    spark.createDataFrame(rows, SCHEMAS["order_messages"]).write.parquet(os.path.join(data, "order_messages.parquet"))
+    stored = stream_orders.replay_batches(spark, data, run_dir=run, seconds_per_trigger=60)
+    assert sorted(r.price_x10 for r in stored.collect()) == sorted(m * 10 for m in minutes)
+    starts = {os.path.basename(r[1]): r[0] for r in stored.select("batch_start", F.input_file_name()).collect()}
+    # The sink's log names the files of each micro-batch.
+    for batch, minute in enumerate(sorted(set(minutes))):
+        with open(os.path.join(run.output(), "_spark_metadata", str(batch))) as log:
+            files = [os.path.basename(json.loads(line)["path"]) for line in log.readlines()[1:]]
+        assert {starts[file] for file in files if file in starts} == {T0 + dt.timedelta(minutes=minute)}
