@@ -7,6 +7,9 @@ Words are runs of bytes other than space and the controls 0x09-0x0D.
 
 from __future__ import annotations
 
+import ctypes
+import inspect
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +39,36 @@ def small_batches(rows: DataFrame, most: int = 2000) -> DataFrame:
     return rows
 
 
+def tidy(work: Callable) -> Callable:
+    """``work`` on batches, a table or a pair of tables, after which free memory goes back to the system.
+
+    Spark keeps a Python worker for later tasks, with all the memory it ever
+    needed, while other stages want theirs.
+    """
+    def give_back():
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    def batches_in(batches):
+        yield from work(batches)
+        give_back()
+
+    def table_in(table):
+        out = work(table)
+        give_back()
+        return out
+
+    def tables_in(left, right):
+        out = work(left, right)
+        give_back()
+        return out
+
+    if inspect.isgeneratorfunction(work):
+        return batches_in
+    return table_in if len(inspect.signature(work).parameters) == 1 else tables_in
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over the whole range (one to one)."""
     x = values.astype(np.uint64, copy=True)

@@ -34,6 +34,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = blocks.deal(docs, n, id_col, text_col)
     grams = blocks.repeated_grams(texts, n, windows)
 
+    @arrays.tidy
     def candidates(left: pa.Table, right: pa.Table) -> pa.Table:
         block = blocks.Block(left, windows)
         listed, hot = blocks.gram_lists(right)

@@ -86,6 +86,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
             ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"])
         return batch, sequence + 1 + max(columns[3])
 
+    @arrays.tidy
     def fill(batches):
         encode = tokens.encoder(path)[0].encode_ordinary
         pool, size, sequence = [], 0, TaskContext.get().partitionId() << 40

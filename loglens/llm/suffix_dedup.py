@@ -130,6 +130,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts = blocks.deal(docs, n, id_col, text_col)
     grams = blocks.repeated_grams(texts, n, windows)
 
+    @arrays.tidy
     def candidates(left: pa.Table, right: pa.Table) -> pa.Table:
         block = blocks.Block(left, windows)
         number = left["block"][0].as_py() if left.num_rows else 0
@@ -174,6 +175,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             "bytes": pa.array([b"".join(block.data[s:s + m + width - 1].tobytes()
                                         for s, m in zip(starts[c], lengths[c])) for c in cut], pa.binary())})])
 
+    @arrays.tidy
     def compare(table: pa.Table) -> pa.Table:
         sorted_here = pc.greater(pc.binary_length(table["grams"]), 0)
         found = zip(compare_fragments(table.filter(sorted_here), width, reach, keep_first),

@@ -145,6 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         at = np.minimum(np.searchsorted(ids, np.asarray(batch["id"].fill_null(-1))), len(ids) - 1)
         return at, ids[at] == np.asarray(batch["id"].fill_null(-1))
 
+    @arrays.tidy
     def count(batches):
         totals = np.zeros((3, places), np.int32)  # all, toxic, other
         for batch in batches:
@@ -172,6 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         [np.frombuffer(r.counts, np.int64).reshape(3, -1) for r in sorted(summed, key=lambda r: r.part)], axis=1)
     scores, rate = word_scores(everything, bad, other)
 
+    @arrays.tidy
     def measure(batches):
         for batch in batches:
             at, known = which(batch)
@@ -235,6 +237,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
     lists the byte ranges of significant segments with their scores. Null and
     empty texts score like a text without toxic words.
     """
+    @arrays.tidy
     def apply(batches):
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
