@@ -39,10 +39,10 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return arrays.mix(words + np.append(words[1:], np.uint64(0)) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def fingerprints(pairs: np.ndarray, size: int, step: int) -> np.ndarray:
-    """SimHash of every ``step``-th window of ``size`` pair hashes."""
+def fingerprints(pairs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """SimHash of the pair hashes from each start to its end, at most 255 of them."""
     bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)
-    return _from_sums(_sums(bits), size, step)
+    return _from_sums(_sums(bits), starts, ends)
 
 
 def _sums(bits: np.ndarray) -> np.ndarray:
@@ -51,9 +51,24 @@ def _sums(bits: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _from_sums(sums: np.ndarray, size: int, step: int) -> np.ndarray:
-    ones = sums[size::step] - sums[:len(sums) - size:step]
-    return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
+def _from_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    ones = sums[ends] - sums[starts]
+    return np.packbits(ones > ((ends - starts) // 2).astype(np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+
+
+def document_windows(first: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, end) of windows of ``size`` words, one every ``step`` words and one at each document's end.
+
+    A shorter document is one window, unless it has less than half the words.
+    No window reaches into another document.
+    """
+    lengths = np.diff(first)
+    spare = lengths - size
+    counts = np.where(spare >= 0, -(-spare // step) + 1, (2 * lengths >= size) & (lengths > 0))
+    doc = np.repeat(np.arange(len(lengths)), counts)
+    place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = first[doc] + np.maximum(np.minimum(place * step, spare[doc]), 0)
+    return doc, start, np.minimum(start + size, first[doc + 1])
 
 
 class ItemIndex:
@@ -78,13 +93,13 @@ class ItemIndex:
             last = self.lengths[items] - size if size == LONGEST else np.zeros(len(items), np.int64)
             places = [np.append(np.arange(0, n, SECTION_STEP), n) for n in last]
             items, places = np.repeat(items, [len(p) for p in places]), np.concatenate(places)
-            prints = words[first[items]] if size == 1 else np.array(
-                [fingerprints(_pairs(words[a:a + size])[:span], span, 1)[0] for a in first[items] + places])
+            begins = first[items] + places
+            prints = words[begins] if size == 1 else fingerprints(_pairs(words), begins, begins + span)
             tables = np.zeros((4, 65536), bool)
             for k in range(4):
                 block = (prints >> np.uint64(16 * k)).astype(np.uint16)
                 tables[k, (block[:, None] ^ near).ravel()] = True
-            self.groups.append((int(size), span, items, places, prints, tables))
+            self.groups.append((int(size), items, places, prints, tables))
 
     def weight(self, grams: np.ndarray) -> np.ndarray:
         if not len(self.known):
@@ -116,11 +131,10 @@ class ItemIndex:
         if not len(words):
             return found
         sums = _sums(np.unpackbits(_pairs(words).view(np.uint8).reshape(-1, 8), axis=1))
-        for size, span, items, places, prints, tables in self.groups:
+        for size, items, places, prints, tables in self.groups:
             step = max(1, size // 8)
-            if len(words) < size:
-                continue
-            windows = words if size == 1 else _from_sums(sums, span, step)  # a single word has no pair
+            docs, starts, ends = document_windows(first, size, step)
+            windows = words[starts] if size == 1 else _from_sums(sums, starts, ends - 1)  # a single word has no pair
             blocks = windows.view(np.uint16).reshape(-1, 4)
             near = np.flatnonzero(tables[0][blocks[:, 0]] | tables[1][blocks[:, 1]]
                                   | tables[2][blocks[:, 2]] | tables[3][blocks[:, 3]])
@@ -128,11 +142,11 @@ class ItemIndex:
                 part = near[lo:lo + 65536]
                 for k, own in enumerate(prints):
                     for w in part[np.bitwise_count(windows[part] ^ own) <= RADIUS]:
-                        doc = int(np.searchsorted(first, w * step + size // 2, "right")) - 1
+                        doc = int(docs[w])
                         key = (doc, int(items[k]))
-                        if found.get(key, (0, 0))[0] >= 0.999 or doc >= len(first) - 1:
+                        if found.get(key, (0, 0))[0] >= 0.999:
                             continue
-                        start = int(w * step - first[doc] - places[k])  # where the whole item would begin
+                        start = int(starts[w] - first[doc] - places[k])  # where the whole item would begin
                         if (key, start) in tried:
                             continue
                         tried.add((key, start))
@@ -164,6 +178,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k).orderBy("item", "words").collect()
         index = ItemIndex([r.item for r in rows], [r.words for r in rows], width)
 
+        @arrays.tidy
         def search(batches, index=index):
             for batch in batches:
                 data, offsets = arrays.text_bytes(pc.struct_field(batch["row"], text_col))

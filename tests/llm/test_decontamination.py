@@ -57,10 +57,24 @@ def test_items_shorter_than_a_shingle(spark):
     assert {m.item_id: m.first_word for m in found.matches} == {0: 3, 1: 3, 2: 4, 3: 4}
 
 
+def test_matches_do_not_depend_on_other_documents(spark):
+    rng = random.Random(9)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    items = [rng.choices(vocabulary, k=60) for _ in range(20)]
+    # A document may be a part of an item, or hold one at its very end.
+    rows = [(i, " ".join(words[5:55] if i % 2 else rng.choices(vocabulary, k=rng.randrange(90)) + words))
+            for i, words in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    for partitions in (1, 20):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions, "doc_id")
+        found = benchmark_matches(docs, benchmark).collect()
+        assert all([m.item_id for m in r.matches] == [r.row.doc_id] for r in found), partitions
+
+
 def test_near_fingerprints_share_a_block():
     rng = np.random.default_rng(2)
     pairs = rng.integers(0, 2**63, 40, dtype=np.uint64)
-    one = fingerprints(pairs, 40, 1)[0]
+    one = fingerprints(pairs, np.array([0]), np.array([40]))[0]
     for _ in range(200):
         other = one
         for bit in rng.choice(64, RADIUS, replace=False):
