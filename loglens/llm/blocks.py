@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from loglens.llm import arrays
 
 BLOCK_BYTES = 2 << 20
+#: Smaller blocks are not worth a task of their own.
+LEAST_BLOCK_BYTES = 1 << 18
 #: Grams with more occurrences are compared window by window, dealt by the window's own hash.
 HOT = 2000
 
@@ -77,10 +79,13 @@ class Block:
 
 
 def block_count(docs: DataFrame, text_col: str) -> int:
-    """Blocks of about BLOCK_BYTES, and at least two for each shuffle partition."""
+    """Blocks of about BLOCK_BYTES, or smaller ones while there are fewer of them than cores.
+
+    Every block may send something to every other, so there are no more than the texts need.
+    """
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
-    return max(math.ceil(total / BLOCK_BYTES),
-               2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(total / BLOCK_BYTES), min(cores, math.ceil(total / LEAST_BLOCK_BYTES)))
 
 
 def deal(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
@@ -96,6 +101,7 @@ def deal(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
 
 def repeated_grams(texts: DataFrame, n: int, windows: Windows) -> DataFrame:
     """(block, grams, hot): the minimizers of a block that occur more than once in all blocks."""
+    @arrays.tidy
     def announce(table: pa.Table) -> pa.Table:
         block = Block(table, windows)
         found = [np.zeros(0, np.uint64)]
@@ -110,6 +116,7 @@ def repeated_grams(texts: DataFrame, n: int, windows: Windows) -> DataFrame:
                          "grams": arrays.packed([values[c] for c in cut]),
                          "counts": arrays.packed([counts[c] for c in cut])})
 
+    @arrays.tidy
     def compare(table: pa.Table) -> pa.Table:
         grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
         counts = np.concatenate([np.frombuffer(x, np.uint16) for x in table["counts"].to_pylist()]).astype(np.int64)
@@ -175,6 +182,7 @@ def cut_out(texts: DataFrame, runs: DataFrame, windows: Windows) -> DataFrame:
     other; ``kept`` holds the remaining bytes, or the remaining words joined
     by one space.
     """
+    @arrays.tidy
     def apply(left: pa.Table, right: pa.Table) -> pa.Table:
         block = Block(left, windows)
         starts = np.frombuffer(b"".join(right["starts"].to_pylist()), np.int32).astype(np.int64)
