@@ -56,19 +56,22 @@ def _from_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return np.packbits(ones > ((ends - starts) // 2).astype(np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
-def document_windows(first: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, start, end) of windows of ``size`` words, one every ``step`` words and one at each document's end.
+def document_windows(first: np.ndarray, size: int, step: int):
+    """Windows of ``size`` words, one every ``step`` words: (document, place in it, first word, end).
 
-    A shorter document is one window, unless it has less than half the words.
-    No window reaches into another document.
+    A document may begin or end within an item, so up to a quarter of a window
+    may lie outside and is cut off; no window reaches into another document. A
+    shorter document is one window, unless it has less than half the words.
     """
-    lengths = np.diff(first)
-    spare = lengths - size
-    counts = np.where(spare >= 0, -(-spare // step) + 1, (2 * lengths >= size) & (lengths > 0))
+    lengths, beyond = np.diff(first), size // 4
+    spare = lengths - size + 2 * beyond
+    counts = np.where(spare >= 0, -(-spare // step) + 1, 2 * lengths >= size) * (lengths > 0)
     doc = np.repeat(np.arange(len(lengths)), counts)
-    place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = first[doc] + np.maximum(np.minimum(place * step, spare[doc]), 0)
-    return doc, start, np.minimum(start + size, first[doc + 1])
+    number = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = np.minimum(number * step, np.maximum(spare[doc], 0)) - beyond
+    short = spare[doc] < 0
+    place[short] = 0
+    return doc, place, first[doc] + np.maximum(place, 0), first[doc] + np.minimum(place + size, lengths[doc])
 
 
 class ItemIndex:
@@ -133,7 +136,7 @@ class ItemIndex:
         sums = _sums(np.unpackbits(_pairs(words).view(np.uint8).reshape(-1, 8), axis=1))
         for size, items, places, prints, tables in self.groups:
             step = max(1, size // 8)
-            docs, starts, ends = document_windows(first, size, step)
+            docs, places_in, starts, ends = document_windows(first, size, step)
             windows = words[starts] if size == 1 else _from_sums(sums, starts, ends - 1)  # a single word has no pair
             blocks = windows.view(np.uint16).reshape(-1, 4)
             near = np.flatnonzero(tables[0][blocks[:, 0]] | tables[1][blocks[:, 1]]
@@ -146,7 +149,7 @@ class ItemIndex:
                         key = (doc, int(items[k]))
                         if found.get(key, (0, 0))[0] >= 0.999:
                             continue
-                        start = int(starts[w] - first[doc] - places[k])  # where the whole item would begin
+                        start = int(places_in[w] - places[k])  # where the whole item would begin
                         if (key, start) in tried:
                             continue
                         tried.add((key, start))

@@ -61,9 +61,11 @@ def test_matches_do_not_depend_on_other_documents(spark):
     rng = random.Random(9)
     vocabulary = [f"v{i}" for i in range(3000)]
     items = [rng.choices(vocabulary, k=60) for _ in range(20)]
-    # A document may be a part of an item, or hold one at its very end.
-    rows = [(i, " ".join(words[5:55] if i % 2 else rng.choices(vocabulary, k=rng.randrange(90)) + words))
-            for i, words in enumerate(items)]
+    # A document may be a part of an item, or begin or end within one.
+    rows = []
+    for i, words in enumerate(items):
+        other = rng.choices(vocabulary, k=rng.randrange(40, 90))
+        rows.append((i, " ".join([words[5:55], words[8:] + other, other + words[:52], other + words][i % 4])))
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
     for partitions in (1, 20):
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions, "doc_id")
