@@ -80,8 +80,8 @@ def recount(text: str, starts: np.ndarray, sums: np.ndarray, edits, encode) -> t
     place = (lambda c: c) if ascii_only else (lambda c: len(text[:c].encode("utf-8", "replace")))
     edits = [(place(a), place(b), t.encode("utf-8", "replace")) for a, b, t in edits]
     while i < len(edits):
-        # The border's own two characters must stay, so a leaf that starts within two bytes is not enough.
-        first = max(0, int(np.searchsorted(starts, edits[i][0] - 2, "right")) - 1)
+        # What makes a border must stay, so a leaf that starts just before the edit is not enough.
+        first = max(0, int(np.searchsorted(starts, edits[i][0] - tokens.BORDER_BYTES, "right")) - 1)
         parts, at = [], int(starts[first])
         while True:
             a, b, inserted = edits[i]
@@ -89,7 +89,7 @@ def recount(text: str, starts: np.ndarray, sums: np.ndarray, edits, encode) -> t
             at, i = b, i + 1
             last = max(first + 1, int(np.searchsorted(starts, b)))  # the first leaf that begins behind the edit
             end = int(starts[last]) if last < len(starts) else len(data)
-            if i == len(edits) or edits[i][0] - 2 >= end and last < len(starts):
+            if i == len(edits) or edits[i][0] - tokens.BORDER_BYTES >= end and last < len(starts):
                 break
         parts.append(data[at:end])
         piece = b"".join(parts)
@@ -110,7 +110,7 @@ def counts_after_edits(trees: DataFrame, id_col: str = "doc_id", text_col: str =
     path = tokens.vocabulary_path(vocabulary)
 
     def apply(batches):
-        encode = tokens.encoder(path)[0].encode_ordinary
+        encode = tokens.encoder(path)[0]
         for batch in batches:
             rows = []
             for row in batch.to_pylist():

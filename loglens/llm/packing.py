@@ -88,7 +88,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
 
     @arrays.tidy
     def fill(batches):
-        encode = tokens.encoder(path)[0].encode_ordinary
+        encode = tokens.encoder(path)[0]
         pool, size, sequence = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):

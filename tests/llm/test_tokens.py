@@ -14,12 +14,11 @@ from loglens.llm import arrays, packing, tokens
 from loglens.llm.edit_counts import EDITS, counts_after_edits, token_trees
 
 PARTS = ["the", " ", "  ", "\n", "\n\n ", "\t", "it's", " 'll", "é", "日本", " ", "　", "123", " 45", "%%%",
-         "word", " other", "<|endoftext|>", "🙂", "-", ".", "\x1f", " ", " a"]
+         "word", " other", "<|endoftext|>", "<|endof", "text|>", "🙂", "-", ".", "\x1f", " ", " a"]
 
 
 def own_tokenizer():
     tokenizer = Tokenizer.from_file(tokens.vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
