@@ -20,6 +20,8 @@ from loglens.session import checkpoint_root
 
 #: So many hosts' winning paths are sent to every task.
 FEW_HOSTS = 50_000
+#: A page is read at its host's path if that scores at least so much of the page's own best container.
+FAIR_SHARE = 1 / 3
 
 # A comment, declaration or tag; a quoted attribute value may hold ">".
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -37,6 +39,14 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "footer", "comment", "comments", "disqus", "reply", "replies", "respond", "share", "sharing", "social",
                 "related", "recommended", "newsletter", "subscribe", "subscription", "signup", "login", "search",
                 "widget", "toolbar", "pagination", "pager", "contentinfo", "complementary", "hidden"}
+# Those of them that are hardly ever what a text is about; beside them, a name may hold any word.
+_PLAIN_WORDS = {"advert", "adverts", "advertisement", "advertising", "sidebar", "navbar", "breadcrumb", "breadcrumbs",
+                "comment", "comments", "disqus", "pagination", "contentinfo"}
+# Beside the others, only words for the part itself and its place: "search-box" is no text, "search-results" is.
+_PART_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "center", "container", "content",
+               "desktop", "fixed", "form", "global", "google", "group", "header", "icons", "inner", "item", "items",
+               "left", "links", "list", "main", "message", "mobile", "module", "outer", "page", "panel", "post", "posts",
+               "primary", "right", "secondary", "section", "site", "slot", "sticky", "top", "unit", "wrap", "wrapper"}
 # Other words of a name that make it tell of the page's layout or state, as in "has-sidebar".
 _STATE_WORDS = {"has", "no", "not", "with", "without", "free", "open", "closed", "enabled", "disabled"}
 # Readers' words are never the article, however long.
@@ -62,7 +72,8 @@ def _names(attributes: str) -> tuple[str, bool, bool]:
     words = set()
     for name in [*classes.split(), found.get("id", ""), found.get("role", "")]:
         parts = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
-        if _STATE_WORDS.isdisjoint(parts):
+        whole = all(p in _ASIDE_WORDS or p in _PART_WORDS or len(p) < 3 for p in parts)
+        if _STATE_WORDS.isdisjoint(parts) and (whole or not _PLAIN_WORDS.isdisjoint(parts)):
             words.update(parts)
     general = ".".join(sorted(re.sub(r"\d+", "", c.lower()) for c in classes.split()))
     style = found.get("style", "").replace(" ", "").lower()
@@ -170,8 +181,8 @@ def main_text(docs: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """(row, text) of every page; ``row`` is a struct with all its columns.
 
     The text has the blocks inside the host's winning container, joined by an
-    empty line. A page without that container is read at its own best one,
-    and one without containers as a whole. Null and empty pages have an empty
+    empty line. A page without that container, or with little text in it, is
+    read at its own best one, and one without containers as a whole. Null and empty pages have an empty
     text. Hosts are compared in lower case; pages without one vote together.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[^/]*//([^/?#]*)", 1), F.lit("")))
@@ -224,14 +235,13 @@ def _inside(found: list[tuple[str, str]], path: str) -> list[str]:
 
 
 def extract(page: str, path: str | None) -> str:
-    """The text of a page inside the container at ``path``, or in its own best one."""
+    """The text of a page inside the container at ``path``, or in its own best one if that scores far more."""
     found = blocks(page)
-    chosen = _inside(found, path) if path else []
-    if not chosen:
-        scores = container_scores(found)
-        best = max(scores, key=lambda p: (scores[p], p)) if scores else ""
-        chosen = _inside(found, best) if best else [text for _, text in found]
-    return "\n\n".join(chosen)
+    scores = container_scores(found)
+    best = max(scores, key=lambda p: (scores[p], p)) if scores else ""
+    if path and scores.get(path, 0) >= FAIR_SHARE * scores.get(best, 0) > 0:
+        best = path
+    return "\n\n".join(_inside(found, best) if best else [text for _, text in found])
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:

@@ -51,6 +51,23 @@ def test_headline_and_lead_before_the_text():
     assert "Site" not in extract(page, None) and "More" not in extract(page, None)
 
 
+@pytest.mark.parametrize("section", ["div class=social-policy", "section id=alert-levels", "div class='search-results'",
+                                     "div class='related-work'", "div id=menuPrices"])
+def test_sections_about_a_part_of_pages_stay(section):
+    page = (f"<article><h1>Title</h1><p>First, a paragraph.</p><{section}><p>Second.</p></{section.split()[0]}>"
+            "<div class='social-share-buttons'><p>Share</p></div><div class=newsletter-box>Sign up</div>"
+            "<div class='advert-homepage'>Buy</div><p>Third.</p></article>")
+    assert extract(page, None) == "Title\n\nFirst, a paragraph.\n\nSecond.\n\nThird."
+
+
+def test_a_teaser_in_the_hosts_container_is_not_the_text():
+    text = "<p>" + "Many words, one after another. " * 9 + "</p>"
+    page = f"<body><div class=story><h1>Title</h1>{text}{text}</div><article><p>Teaser.</p></article></body>"
+    assert extract(page, "body./article.").startswith("Title\n\nMany words")
+    short = f"<body><div class=other>{text}</div><article><p>{'An article of its own. ' * 6}</p></article></body>"
+    assert extract(short, "body./article.").startswith("An article of its own.")
+
+
 def test_unclosed_and_odd_markup():
     assert [t for _, t in blocks("<p>a<p>b < c</p><p title='x>y'>d</p></div><td>e<td>f")] == ["a", "b < c", "d", "e", "f"]
     assert blocks("<script>never closed") == [] and blocks("<p") == []
