@@ -18,9 +18,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import bodies, cdn, cdn_csv, orders, people, text, web
+from loglens.plans import bodies, cdn, cdn_csv, cdn_planning, orders, people, text, web
 from loglens.streaming import bodies as stream_bodies
 from loglens.streaming import cdn as stream_cdn
+from loglens.streaming import clients as stream_clients
 from loglens.streaming import orders as stream_orders
 from loglens.streaming import web as stream_web
 from loglens.streaming import words as stream_words
@@ -57,6 +58,10 @@ JOBS: dict[str, Job] = {
     "cdn_referer_sites": cdn.cdn_referer_sites,
     "cdn_client_bursts": cdn.cdn_client_bursts,
     "related_videos": cdn.related_videos,
+    "cdn_bandwidth_95th": cdn_planning.cdn_bandwidth_95th,
+    "cdn_heavy_networks": cdn_planning.cdn_heavy_networks,
+    "cdn_request_limit_trial": cdn_planning.cdn_request_limit_trial,
+    "cdn_cache_size_curve": cdn_planning.cdn_cache_size_curve,
     # CDN CSV export
     "csv_unique_ips": cdn_csv.csv_unique_ips,
     "csv_top_ips": cdn_csv.csv_top_ips,
@@ -116,6 +121,7 @@ JOBS: dict[str, Job] = {
     "stream_top_ips_window": stream_cdn.stream_top_ips_window,
     "stream_video_hits_window": stream_cdn.stream_video_hits_window,
     "stream_late_cdn_lines": stream_cdn.stream_late_cdn_lines,
+    "stream_client_activity": stream_clients.stream_client_activity,
     "stream_logs_by_page": stream_web.stream_logs_by_page,
     "stream_page_hits_running": stream_web.stream_page_hits_running,
     "stream_web_sessions": stream_web.stream_web_sessions,

@@ -79,13 +79,13 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], measure: str, key
     return ranked.where(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Consecutive 1-based ranks over the whole table in the given total order.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with the 1-based place of each row in the given total order.
 
     A window with no partition would pull every row into one task. Instead
     the rows are range-partitioned and sorted by the order and checkpointed
     (which fixes the partitions and cuts the lineage); each row's id then
-    encodes its partition and its position in it. Ranks are the position
+    encodes its partition and its position in it. Places are the position
     plus the row count of all earlier partitions, from a table of one row
     per partition, so the broadcast is bounded by the partition count.
     """
@@ -99,9 +99,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     position = F.col("_id") - F.shiftleft(F.col("_part"), 33) + F.lit(1)
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_offset") + position).cast("long"))
-            .drop("_id", "_part", "_offset")
-            .orderBy(rank_col))
+            .withColumn(name, (F.col("_offset") + position).cast("long"))
+            .drop("_id", "_part", "_offset"))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """All rows in the given total order with consecutive 1-based ranks."""
+    return number_rows(df, order, rank_col).orderBy(rank_col)
 
 
 # Distinct values that a task may keep at once; each goes uncounted at most total * 3.5 / 16384 times.

@@ -95,7 +95,8 @@ def keep_totals(totals: DataFrame, checkpoint: str, every: str | None = None) ->
     """Keep a streaming aggregation up to date and return its current rows.
 
     ``totals`` groups a stream and takes counts, sums, least and greatest
-    values or sketches, which are stored as they are. Restarting goes on from
+    values or sketches, which are stored as they are; each kind at most once, as
+    the store names values by their kind. Restarting goes on from
     the stored values. While a query runs (``every``), calling again returns
     the rows of its last finished micro-batch.
     """
@@ -106,6 +107,9 @@ def keep_totals(totals: DataFrame, checkpoint: str, every: str | None = None) ->
     state = read_state(spark, checkpoint)
     if state is None:
         return spark.createDataFrame([], totals.schema)
+    kinds = state.schema["value"].dataType.names
+    if len(set(kinds)) < len(kinds):
+        raise ValueError(f"the store cannot tell these values apart: {', '.join(kinds)}")
     return state.select("key.*", "value.*").toDF(*totals.columns)
 
 
