@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.ranking import count_by_key, top_k, top_k_per_group
+from loglens.operators.ranking import count_by_key, number_rows, order_desc, top_k_per_group
 from loglens.session import checkpoint_root
 
-# Members of very many sets that are kept as bits of a mask instead of being joined on.
-BUSIEST = 8
-# Sets of one member that meet in one task.
-BLOCK = 1000
+# A member is busy in two blocks if more than one in BUSIEST of their pairs of sets share it.
+BUSIEST = 200
+# Sets in a block; two blocks meet in one task.
+BLOCK = 1024
+# Memberships, about, that a task holds at once.
+SLICE = 1 << 18
+# Tasks, at most, that the pairs of blocks are dealt to.
+TASKS = 2000
 
 
 def related_sets(members: DataFrame, set_col: str, member_col: str, k: int) -> DataFrame:
@@ -20,68 +29,122 @@ def related_sets(members: DataFrame, set_col: str, member_col: str, k: int) -> D
     Only sets with a common member are related; ties go to the smaller name.
     Repeated rows change nothing, and rows without a set or member are left out.
 
-    Sets meet through an index from members to sets. The BUSIEST members, such
-    as crawlers that are in nearly every set, would bring nearly all pairs
-    together, so they become bits of a mask: of the sets that share only such
-    members with a given one, those with the fewest members are most similar,
-    and the k + 1 smallest for each mask are all that can matter. Every other
-    member's sets are joined in blocks, so no task sees a long list whole.
+    Sets of like size form blocks, and every two blocks meet in a task, which
+    counts the shared members of all their sets in one matrix and keeps the k
+    best of each set. So the pairs are never rows, however many members they
+    share. Members come in slices, so a task's memory does not grow with them.
     """
     checkpoint_root(members.sparkSession)
     rows = members.select(F.col(set_col).alias("name"), F.col(member_col).alias("member")).dropna().distinct().checkpoint()
-    degrees = count_by_key(rows, "member", "sets")
-    busy = [r["member"] for r in top_k(degrees, "sets", "member", BUSIEST).collect()]
-    bit = F.coalesce(*[F.when(F.col("member") == m, 1 << i) for i, m in enumerate(busy)], F.lit(0))
-    sizes = rows.groupBy("name").agg(F.count(F.lit(1)).alias("size"), F.sum(bit).alias("mask")).checkpoint()
-
-    joined = _pairs(rows.where(~F.col("member").isin(busy)), degrees, sizes)
-    best = top_k_per_group(_both_ways(joined), "name", "similarity", "related", k).drop("rank")
-    found = best.unionByName(_by_mask(sizes, k))
-    # A pair that shares other members as well is in both tables; the higher count is the whole one.
-    found = found.groupBy("name", "related").agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
-    return top_k_per_group(found, "name", "similarity", "related", k).select(
-        F.col("name").alias(set_col), "related", "shared", "similarity", F.col("rank").cast("int"))
-
-
-def _similarity(shared: Column, size: Column, other: Column) -> Column:
-    return shared / (size + other - shared)
-
-
-def _pairs(rows: DataFrame, degrees: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(name, related, shared, similarity) with name < related, for all sets that share one of these members."""
-    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
-    index = rows.join(degrees, "member").select("member", "name", blocks.alias("blocks"))
-    home = index.withColumn("block", F.pmod(F.xxhash64("name"), "blocks").cast("int")).drop("blocks")
-    visits = index.select("member", F.col("name").alias("related"),
-                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    shared = (home.join(visits, ["member", "block"]).where("name < related")
-              .groupBy("name", "related").agg(F.count(F.lit(1)).alias("rare")))
-    other = sizes.select(F.col("name").alias("related"), F.col("size").alias("other_size"), F.col("mask").alias("other_mask"))
-    shared_all = F.col("rare") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    return (shared.join(sizes, "name").join(other, "related").withColumn("shared", shared_all)
-            .select("name", "related", "shared", _similarity(F.col("shared"), F.col("size"), F.col("other_size"))
-                    .alias("similarity")))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ways = F.array(F.struct("name", "related"), F.struct(F.col("related").alias("name"), F.col("name").alias("related")))
-    return pairs.select(F.explode(ways).alias("way"), "shared", "similarity").select("way.*", "shared", "similarity")
-
-
-def _by_mask(sizes: DataFrame, k: int) -> DataFrame:
-    """Of each set, the smallest sets with each number of busy members in common."""
-    busy = sizes.where("mask > 0").withColumn("small", -F.col("size"))
-    # At most k + 1 sets for each of the 2 ** BUSIEST masks.
-    heads = top_k_per_group(busy, "mask", "small", "name", k + 1).drop("rank")
-    bits = F.explode(F.filter(F.array(*[F.lit(1 << i) for i in range(BUSIEST)]),
-                              lambda b: F.col("mask").bitwiseAND(b) > 0)).alias("bit")
-    others = heads.select(F.col("name").alias("related"), F.col("mask").alias("other_mask"),
-                          F.col("size").alias("other_size"), "small", bits)
-    common = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    near = (heads.select("mask").distinct().select("mask", bits).join(others, "bit").drop("bit").distinct()
-            .withColumn("shared", common.cast("long")))
-    near = top_k_per_group(near, ["mask", "shared"], "small", "related", k + 1)
-    return (busy.join(F.broadcast(near.select("mask", "related", "shared", "other_size")), "mask")
-            .where("name <> related")
-            .select("name", "related", "shared",
-                    _similarity(F.col("shared"), F.col("size"), F.col("other_size")).alias("similarity")))
+    sets = _numbered(count_by_key(rows, "name", "size")).checkpoint()
+    total = sets.agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("members")).first()
+    blocks = max(1, -(-total["sets"] // BLOCK))
+
+    found = _best_of_blocks(_pieces(rows, sets, 1 + (total["members"] or 0) // SLICE), blocks, k)
+    found = found.join(sets.select(F.col("id").alias("other"), F.col("name").alias("related")), "other").drop("other")
+    best = top_k_per_group(found, "id", "similarity", "related", k)
+    return best.join(sets, "id").select(F.col("name").alias(set_col), "related", "shared", "similarity",
+                                        F.col("rank").cast("int"))
+
+
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """(id, name, size): block i has the ids from i * BLOCK on, in the order of the names."""
+    block = F.floor((F.col("place") - 1) / BLOCK)
+    row = F.row_number().over(Window.partitionBy("block").orderBy("name")) - 1
+    return (number_rows(sizes, order_desc("size", "name"), "place").withColumn("block", block)
+            .select((F.col("block") * BLOCK + row).alias("id"), "name", "size"))
+
+
+def _pieces(rows: DataFrame, sets: DataFrame, slices: int) -> DataFrame:
+    """(slice, block, members, sets): the memberships of a block in a slice of the members, by member."""
+    size = BLOCK
+
+    def pack(table: pa.Table) -> pa.Table:
+        member = table["member"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.uint32)
+        block, row = np.divmod(table["id"].to_numpy(), size)
+        order = np.lexsort((member, block))
+        present, starts = np.unique(block[order], return_index=True)
+        cut = np.split(order, starts[1:])
+        return pa.table({"slice": pa.array([table["slice"][0].as_py()] * len(cut), pa.int32()),
+                         "block": pa.array(present, pa.int32()),
+                         "members": pa.array([member[c].tobytes() for c in cut], pa.binary()),
+                         "sets": pa.array([row[c].astype(np.uint16).tobytes() for c in cut], pa.binary())})
+
+    slice_ = F.pmod(F.xxhash64("member"), F.lit(slices)).cast("int")
+    return (rows.join(sets, "name").select(slice_.alias("slice"), "member", "id")
+            .groupBy("slice").applyInArrow(pack, "slice int, block int, members binary, sets binary"))
+
+
+def _best_of_blocks(pieces: DataFrame, blocks: int, k: int) -> DataFrame:
+    """(id, other, shared, similarity): of each set, the k most similar ones in every block."""
+    size, busiest = BLOCK, BUSIEST
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every = (piece for batch in batches for piece in batch.to_pylist())
+        for (first, second), met in groupby(every, lambda p: (p["first"], p["second"])):
+            shared, sizes = np.zeros((size, size)), np.zeros((2, size))
+            for _, part in groupby(met, lambda p: p["slice"]):
+                side = {p["block"]: (np.frombuffer(p["members"], np.uint32), np.frombuffer(p["sets"], np.uint16))
+                        for p in part}
+                for i, block in enumerate((first, second)):
+                    if block in side:
+                        sizes[i] += np.bincount(side[block][1], minlength=size)
+                if first in side and second in side:
+                    _add_shared(shared, side[first], side[second], busiest)
+            if first == second:
+                np.fill_diagonal(shared, 0)
+            like = shared / np.maximum(sizes[0][:, None] + sizes[1] - shared, 1)
+            yield _best(like, shared, first * size, second * size, k)
+            if first != second:
+                yield _best(like.T, shared.T, second * size, first * size, k)
+
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    met = pieces.withColumn("other", other).select(F.least("block", "other").alias("first"),
+                                                   F.greatest("block", "other").alias("second"),
+                                                   "slice", "block", "members", "sets")
+    return (met.repartition(min(TASKS, blocks * (blocks + 1) // 2), "first", "second")
+            .sortWithinPartitions("first", "second", "slice")
+            .mapInArrow(compare, "id long, other long, shared long, similarity double"))
+
+
+def _add_shared(shared: np.ndarray, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray],
+                busiest: int) -> None:
+    """Add the number of members that each set on the left shares with each on the right.
+
+    Busy members are columns of two matrices that are multiplied; of the
+    others, every pair of sets that share one is counted.
+    """
+    size = len(shared)
+    n = 1 + int(max(left[0][-1], right[0][-1]))
+    here, there = np.bincount(left[0], minlength=n), np.bincount(right[0], minlength=n)
+    busy = here * there * busiest > size * size
+    columns = np.flatnonzero(busy)
+    for start in range(0, len(columns), size):
+        place = np.full(n, -1)
+        place[columns[start:start + size]] = np.arange(len(columns[start:start + size]))
+        sides = []
+        for member, row in (left, right):
+            inside = place[member] >= 0
+            sides.append(np.zeros((size, size), np.float32))
+            sides[-1][row[inside], place[member[inside]]] = 1
+        shared += sides[0] @ sides[1].T
+
+    rest = np.flatnonzero(~busy[left[0]] & (there[left[0]] > 0))
+    repeats = there[left[0][rest]]
+    begin = (np.cumsum(there) - there)[left[0][rest]]
+    ends = np.cumsum(repeats)
+    for part in np.split(np.arange(len(rest)), np.searchsorted(ends, np.arange(1 << 21, ends[-1] if len(ends) else 0, 1 << 21))):
+        times = repeats[part]
+        at = np.arange(times.sum()) + np.repeat(begin[part] - (np.cumsum(times) - times), times)
+        cells = np.repeat(left[1][rest[part]].astype(np.int64) * size, times) + right[1][at]
+        shared += np.bincount(cells, minlength=size * size).reshape(size, size)
+
+
+def _best(like: np.ndarray, shared: np.ndarray, first_id: int, first_other: int, k: int) -> pa.RecordBatch:
+    """The k highest positive values of each row; of equal ones, those in the first columns."""
+    n = like.shape[1]
+    kth = np.partition(like, n - min(max(k, 1), n), axis=1)[:, n - min(max(k, 1), n), None]
+    above, equal = like > kth, (like == kth) & (like > 0)
+    row, column = np.nonzero(above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    return pa.RecordBatch.from_pydict({"id": first_id + row, "other": first_other + column,
+                                       "shared": shared[row, column].astype(np.int64), "similarity": like[row, column]})

@@ -36,6 +36,20 @@ def test_related_sets(spark, monkeypatch, busiest, block):
     assert related_sets(table.where("false"), "name", "member", 4).count() == 0
 
 
+def test_related_sets_rank_few_of_the_pairs(spark, monkeypatch):
+    ranked, rank = [], similarity.top_k_per_group
+
+    def counted(rows, *args, **options):
+        ranked.append(rows.count())
+        return rank(rows, *args, **options)
+
+    monkeypatch.setattr(similarity, "top_k_per_group", counted)
+    rows = [(f"s{i:02d}", f"m{j}") for i in range(60) for j in range(12)]
+    found = related_sets(spark.createDataFrame(rows, "name string, member string"), "name", "member", 3)
+    assert found.where("similarity = 1 AND shared = 12").count() == 60 * 3
+    assert max(ranked) <= 60 * 3
+
+
 @pytest.mark.parametrize("limit", [0, 1, 7, 1000])
 def test_followed_within(spark, limit):
     pick = random.Random(limit)
