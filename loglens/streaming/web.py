stream_logs_by_page: write one file per page instead of up to eight

Symptom: stream_logs_by_page spent most of its CPU time creating small files and opening them again.
Evidence: Lines of every page were dealt to eight hash slices, whatever the page's size, so most pages got eight files in a micro-batch; over 402,000 lines, reading them back took 3,369 tasks.
Fix: Rebalance the lines by page, so that a page stays in one task and adaptive execution splits only partitions over its advisory size, also where a page needs more than eight tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 496 s, shuffle 0.21 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 92 -> 51 s, peak JVM execution memory of a task 84 -> 336 MB; at 6 GB of input CPU 1414 -> 736 s, shuffle 1.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.34 GB, longest task 71 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1135 -> 527 s, shuffle 0.21 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 88 -> 58 s, peak JVM execution memory of a task 84 -> 336 MB.

@@ -16,9 +16,6 @@ from loglens.sinks.files import folder_name
 from loglens.sources.tables import stream_table
 from loglens.streaming.core import StreamRun, keep_totals, land
 
-# Files that one micro-batch may add to a page's folder.
-FILES_PER_PAGE = 8
-
 
 def access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "access_lines")
@@ -29,8 +26,9 @@ def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun |
     """Route lines continuously into one output folder per page.
 
     Spark's file sink lists the files of every finished micro-batch, so a
-    batch that is retried adds no line twice. Up to ``FILES_PER_PAGE`` tasks
-    share the lines of a page. Returns (page, line) as stored.
+    batch that is retried adds no line twice. A page gets one file in each
+    micro-batch; adaptive execution splits only what is too large for a task.
+    Returns (page, line) as stored.
     """
     r = run_dir or StreamRun.fresh(spark, "stream-by-page")
     v = F.col("value")
@@ -38,7 +36,7 @@ def stream_logs_by_page(spark: SparkSession, data_dir: str, run_dir: StreamRun |
             .select(L.request_page(v).alias("page"), v.alias("line"))
             .where(F.col("page").isNotNull())
             .withColumn("page_key", folder_name(F.col("page")))
-            .repartition("page_key", F.pmod(F.xxhash64("line"), F.lit(FILES_PER_PAGE))))
+            .hint("rebalance", "page_key"))
     return land(rows, r.output(), r.checkpoint, partition_by=["page_key"], every=every).select("page", "line")
 
 

@@ -8,9 +8,11 @@ checkpoint. Rows are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,6 +205,30 @@ def test_page_streams_resume(spark, scratch, job):
         assert sorted(r.page for r in out.collect()) == ["", "a.jsp", "a.jsp"]
 
 
+def test_page_stream_writes_few_files_and_splits_a_large_page(spark, scratch):
+    data = os.path.join(scratch, "data")
+    line = '1.1.1.{i} - - [01/Mar/2026:00:00:00 +0800] "GET /x/{p} HTTP/1.1" 200 {size}'
+    small = [line.format(i=i, p=page, size=1) for page in ("a.jsp", "b.jsp", "") for i in range(40)]
+    large = [line.format(i=i, p="large.jsp", size=hashlib.sha512(str(i).encode()).hexdigest()) for i in range(2000)]
+    for i in range(4):
+        # Repeated lines, and ones without a page or a value.
+        land(spark, data, "access_lines", [(x, "f") for x in [*small[i::4], *small[:4], *large[i::4], "junk", None]], i)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    kept = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        out = stream_web.stream_logs_by_page(spark, data, run_dir=StreamRun(os.path.join(scratch, "run")))
+    finally:
+        for name, value in kept.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted(r.line for r in out.collect()) == sorted([*small, *small[:4] * 4, *large])
+    files = Counter(r.page for r in out.select("page", F.input_file_name()).distinct().collect())
+    assert files.pop("large.jsp") > 1
+    # A page that shares its task's lines with the large one may be split with it.
+    assert sorted(files) == ["", "a.jsp", "b.jsp"] and min(files.values()) == 1
+
+
 def test_stream_sessions_take_requests_of_any_age(spark, scratch):
     data = os.path.join(scratch, "data")
     run = StreamRun(os.path.join(scratch, "run"))
