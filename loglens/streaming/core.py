stream_word_count_window: shuffle word counts before copying them into windows

Symptom: stream_word_count_window shuffled far more data than it read.
Evidence: Each 10-second count was copied into its three windows before the shuffle. Words rarely repeat within a task's window, so summing ahead of the shuffle saved little: 2.9 million counts went through it as 8.6 million rows, 168 of the query's 221 MB.
Fix: Deal the counts by word and block of 64 windows' length, and copy them into windows within the task that sums them. Blocks keep a frequent word from landing in one task; three times the usual partitions keep each task's sums small.
Effect: at 1 GB of input CPU 1105 -> 1223 s, shuffle 2.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8271 -> 7439 s, shuffle 15.51 -> 10.44 GB, spill 4.19 -> 4.66 GB, read 1.75 -> 1.75 GB, longest task 144 -> 69 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 932 -> 1065 s, shuffle 2.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -24,6 +24,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.session import run_folder
 
+# Lengths of a sliding window in one block of time.
+BLOCK_WINDOWS = 64
+# Sliding sums take so many times the usual partitions: a task holds the sums
+# of all windows that its slices lie in, twice while it adds them up.
+SUM_PARTITIONS = 3
+
 
 @dataclass
 class StreamRun:
@@ -149,15 +155,26 @@ def slice_counts(events: DataFrame, time: str, key: str, slide_seconds: int, nam
 def sliding_sums(slices: DataFrame, key: str, length_seconds: int, slide_seconds: int, name: str) -> DataFrame:
     """Counts per sliding window, each the sum of the slices it covers: window_start, window_end, key, count.
 
-    Rows are thus counted once, not once for each window they lie in.
+    Rows are thus counted once, not once for each window they lie in. Slices
+    are shuffled by key and block of time, and only then copied into their
+    windows; a block bounds the slices of a key that one task must take.
     """
     if length_seconds % slide_seconds:
         raise ValueError("the length of a window must be a multiple of its slide")
-    back = F.explode(F.sequence(F.lit(0), F.lit(length_seconds - slide_seconds), F.lit(slide_seconds)))
-    start = F.timestamp_seconds(F.unix_seconds("window.start") - F.col("back"))
-    return (slices.withColumn("back", back).groupBy(start.alias("window_start"), key).agg(F.sum(name).alias(name))
-            .select("window_start", F.timestamp_seconds(F.unix_seconds("window_start") + length_seconds).alias("window_end"),
-                    key, name))
+    reach, block = length_seconds - slide_seconds, BLOCK_WINDOWS * length_seconds
+    partitions = SUM_PARTITIONS * int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.unix_seconds("window.start")
+    first = last - reach
+    # A slice whose windows start in two blocks goes to both.
+    blocks = F.sequence(first - F.pmod(first, F.lit(block)), last - F.pmod(last, F.lit(block)), F.lit(block).cast("long"))
+    dealt = (slices.select(key, name, last.alias("last"), F.explode(blocks).alias("block"))
+             .repartition(partitions, key, "block"))
+    starts = F.sequence(F.greatest(F.col("last") - reach, "block"), F.least("last", F.col("block") + (block - slide_seconds)),
+                        F.lit(slide_seconds).cast("long"))
+    return (dealt.select(key, name, "block", F.explode(starts).alias("start"))
+            .groupBy(key, "block", "start").agg(F.sum(name).alias(name))
+            .select(F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + length_seconds).alias("window_end"), key, name))
 
 
 def preview_stream(sdf: DataFrame, checkpoint: str, n: int = 20, every: str | None = None) -> StreamingQuery:

@@ -23,7 +23,7 @@ from loglens.streaming import cdn as stream_cdn
 from loglens.streaming import orders as stream_orders
 from loglens.streaming import web as stream_web
 from loglens.streaming import words as stream_words
-from loglens.streaming.core import StreamRun, active_query
+from loglens.streaming.core import BLOCK_WINDOWS, StreamRun, active_query, sliding_sums
 from loglens.streaming.words import jdbc_batch_writer
 from loglens.sinks.jdbc import add_counts_jdbc, derby_url
 
@@ -171,6 +171,26 @@ def test_database_word_counts_have_one_row_per_interval_and_word(spark, scratch)
     assert counts(runs[1]) == [(start, word, 2 * n) for start, word, n in once]
 
 
+@pytest.mark.parametrize("length, slide", [(30, 10), (20, 20), (60, 5)])
+def test_sliding_sums_shuffle_slices_not_windows(spark, length, slide):
+    block = BLOCK_WINDOWS * length
+    starts = [k * block + d * slide for k in (-1, 0, 1, 5) for d in (-length // slide, -2, -1, 0, 1, 7)]
+    rows = [(start, key, n) for n, start in enumerate(starts, 1) for key in ("a", "", None) if key != "a" or n % 2]
+    slices = spark.createDataFrame(rows, "s bigint, word string, n bigint").select(
+        F.struct(F.timestamp_seconds("s").alias("start"), F.timestamp_seconds(F.col("s") + slide).alias("end")).alias("window"),
+        "word", "n")
+    expected = Counter()
+    for start, key, n in rows:
+        for back in range(0, length, slide):
+            expected[start - back, start - back + length, key] += n
+    sums = sliding_sums(slices, "word", length, slide, "n")
+    got = sums.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "word", "n").collect()
+    assert len(got) == len(expected) and {tuple(r[:3]): r.n for r in got} == expected
+    # The only shuffle comes before slices are copied into windows.
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_stream_sessions_merge_late_requests(spark, scratch):
     data = os.path.join(scratch, "data")
     run = StreamRun(os.path.join(scratch, "run"))
