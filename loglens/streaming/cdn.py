@@ -17,14 +17,24 @@ from loglens.sources.tables import stream_table
 from loglens.streaming.core import StreamRun, flatten_window, keep_totals, land, slice_counts, sliding_sums
 
 
+# Fields that a line has wherever the pattern matches.
+PATTERNS = {L.client_ipv4: L.IPV4, L.video_file: L.VIDEO}
+
+
 def cdn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "cdn_lines")
 
 
 def _fields(spark: SparkSession, data_dir: str, lines: DataFrame | None, **fields) -> DataFrame:
-    """The named fields of each line that has all of them."""
-    lines = cdn_stream(spark, data_dir) if lines is None else lines
-    return lines.select(*[find(F.col("value")).alias(name) for name, find in fields.items()]).dropna()
+    """The named fields of each line that has all of them, tested in the given order.
+
+    A test for null makes Spark extract a field a second time, so matching its
+    pattern replaces that test where it says the same.
+    """
+    lines, v = cdn_stream(spark, data_dir) if lines is None else lines, F.col("value")
+    for find in fields.values():
+        lines = lines.where(v.rlike(PATTERNS[find]) if find in PATTERNS else find(v).isNotNull())
+    return lines.select(*[find(v).alias(name) for name, find in fields.items()])
 
 
 def cdn_incremental_ingest(spark: SparkSession, data_dir: str, run_dir: StreamRun | None = None,
@@ -105,7 +115,7 @@ def stream_video_hits_window(spark: SparkSession, data_dir: str, length_seconds:
                              every: str | None = None) -> DataFrame:
     """Requests per video over sliding event-time windows (30 min every 10 min)."""
     r = run_dir or StreamRun.fresh(spark, "stream-video-window")
-    events = _fields(spark, data_dir, lines, ts=L.event_instant, video=L.video_file)
+    events = _fields(spark, data_dir, lines, video=L.video_file, ts=L.event_instant)
     slices = keep_totals(slice_counts(events, "ts", "video", slide_seconds, "hits"), r.checkpoint, every)
     return sliding_sums(slices, "video", length_seconds, slide_seconds, "hits")
 

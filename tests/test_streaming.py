@@ -171,6 +171,22 @@ def test_database_word_counts_have_one_row_per_interval_and_word(spark, scratch)
     assert counts(runs[1]) == [(start, word, 2 * n) for start, word, n in once]
 
 
+def test_video_hits_need_time_and_video_and_match_lines_by_pattern(spark, scratch):
+    data = os.path.join(scratch, "data")
+    line = '10.0.0.1 HIT 5 [01/Mar/2026:08:10:00 +0800] "GET http://h/v/1.mp4 HTTP/1.1" 200 10 "-" "a"'
+    odd = [line.replace("01/Mar", "31/Feb"), line.replace("[", ""), line.replace(".mp4", ".MP4"), "", "junk", None]
+    land(spark, data, "cdn_lines", [(x, "f") for x in [line, line, line.replace("10.0.0.1", "-"), *odd, *odd]], 0)
+    hits = stream_cdn.stream_video_hits_window(spark, data, run_dir=StreamRun(os.path.join(scratch, "run")))
+    starts = [T0 + dt.timedelta(minutes=m) for m in (-10, 0, 10)]
+    assert as_set(hits) == [(start, start + dt.timedelta(minutes=30), "1.mp4", 3) for start in starts]
+    # A filter that extracts the video would do so twice for each line.
+    lines = table_dir(spark, data, "cdn_lines")
+    found = stream_cdn._fields(spark, data, lines, video=stream_cdn.L.video_file, ip=stream_cdn.L.client_ipv4)
+    assert as_set(found) == [("1.mp4", "10.0.0.1")] * 6
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert [("regexp_extract" in x, "RLIKE" in x) for x in plan if "Filter (" in x] == [(False, True)]
+
+
 @pytest.mark.parametrize("length, slide", [(30, 10), (20, 20), (60, 5)])
 def test_sliding_sums_shuffle_slices_not_windows(spark, length, slide):
     block = BLOCK_WINDOWS * length
